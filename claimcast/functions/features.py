@@ -33,21 +33,20 @@ def season_sin_cos(col: str | Column, angles: dict[str, float] | None = None) ->
 def add_derived_features(df: DataFrame) -> DataFrame:
     """Add the four ratios, ``claim_month`` and the cyclic season to claims.
 
-    Measures are scrubbed of NaN and infinity first, so a ratio is null when an
-    operand is missing or its denominator is zero.
+    Ratios read the measures with NaN and infinity treated as missing, so a
+    ratio is null when an operand is missing or its denominator is zero; the
+    measure columns themselves pass through unchanged.
     """
-    clean = df.withColumns({c: finite(c) for c in MEASURE_COLUMNS if c in df.columns})
+    m = {c: finite(c) for c in MEASURE_COLUMNS}
     sin_c, cos_c = season_sin_cos("season")
-    return clean.withColumns(
+    return df.withColumns(
         {
-            "parts_to_labour_ratio": safe_ratio(F.col("parts_cost_inr"), F.col("labour_cost_inr")),
-            "cost_per_km": safe_ratio(F.col("total_claim_cost_inr"), F.col("odometer_at_failure_km")),
+            "parts_to_labour_ratio": safe_ratio(m["parts_cost_inr"], m["labour_cost_inr"]),
+            "cost_per_km": safe_ratio(m["total_claim_cost_inr"], m["odometer_at_failure_km"]),
             "avg_daily_usage_ratio": safe_ratio(
-                F.col("odometer_at_failure_km"), F.col("months_in_service") * F.lit(30.0)
-            ),
-            "service_coverage_ratio": safe_ratio(
-                F.col("months_in_service"), F.col("warranty_coverage_months")
+                m["odometer_at_failure_km"], m["months_in_service"] * F.lit(30.0)
             ),
+            "service_coverage_ratio": safe_ratio(m["months_in_service"], m["warranty_coverage_months"]),
             "claim_month": F.trunc(F.to_date("claim_date"), "month"),
             "season_sin": sin_c,
             "season_cos": cos_c,
