@@ -72,3 +72,38 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def num_buckets(spark: SparkSession) -> int:
     """Bucket count for range-partitioned helpers: the session's shuffle width."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Grouped pandas jobs pickle functions of this package by reference, so
+    executors must be able to import it.  When it is not installed there, the
+    package's source files are zipped once per application into the shared
+    folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = id(sc)
+    if key in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent
+    base = shared_dir(spark)
+    if "://" in base:
+        # A remote shared folder cannot be written with local file calls; the
+        # archive is built beside the driver and Spark serves it to executors.
+        target_dir = tempfile.mkdtemp(prefix="claimcast-package-")
+    else:
+        target_dir = os.path.join(base, "claimcast-package", uuid.uuid4().hex)
+        os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "claimcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*.py")):
+            zf.write(path, os.path.join("claimcast", path.relative_to(root).as_posix()))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
