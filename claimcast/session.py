@@ -16,6 +16,7 @@ def build_session(
     app_name: str = "claimcast",
     shuffle_partitions: int = 8,
     extra_conf: dict[str, str] | None = None,
+    driver_memory: str = "12g",
 ) -> SparkSession:
     """Build (or fetch) a session with the settings the jobs expect.
 
@@ -27,6 +28,7 @@ def build_session(
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
