@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.operators.ordered import next_in_group
+from claimcast.operators.ordered import HOT_GROUP_ROWS, next_in_group
 
 LABEL_COL = "target_claim_next_3m"
 
@@ -20,14 +20,16 @@ def elapsed_days(start: str, end: str):
     return F.timestamp_diff("DAY", F.col(start), F.col(end))
 
 
-def add_next_claim(df: DataFrame, out_col: str = "next_claim_date") -> DataFrame:
+def add_next_claim(
+    df: DataFrame, out_col: str = "next_claim_date", hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
     """Add the claim date of the vehicle's following claim.
 
-    Claims of a null vehicle form no group and get null.  The ordering work is
-    range-partitioned, so a fleet vehicle with a large share of all claims is
-    spread over many tasks.
+    Claims of a null vehicle form no group and get null.  A vehicle with more
+    than ``hot_rows`` claims is ordered by the range-partitioned path, so a
+    fleet vehicle with a large share of all claims is spread over many tasks.
     """
-    with_next = next_in_group(df, ["vehicle_id"], claim_order(), "claim_date", out_col)
+    with_next = next_in_group(df, ["vehicle_id"], claim_order(), "claim_date", out_col, hot_rows=hot_rows)
     return with_next.withColumn(
         out_col, F.when(F.col("vehicle_id").isNotNull(), F.col(out_col))
     )
@@ -40,7 +42,7 @@ def horizon_label(horizon_months: int = 3, next_col: str = "next_claim_date"):
 
 
 def add_claim_labels(
-    df: DataFrame, horizon_months: int = 3, label_col: str = LABEL_COL
+    df: DataFrame, horizon_months: int = 3, label_col: str = LABEL_COL, hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
     """Add ``next_claim_date`` and the horizon label to every claim."""
-    return add_next_claim(df).withColumn(label_col, horizon_label(horizon_months))
+    return add_next_claim(df, hot_rows=hot_rows).withColumn(label_col, horizon_label(horizon_months))

@@ -354,7 +354,8 @@ def role_lists(df: DataFrame) -> tuple[list[str], list[str]]:
 def feature_role_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role of every column of the labelled claims table: excluded, helper,
     categorical or numeric.  Reads only the schema of the training rows."""
-    rows = training_rows(load_current_claims(spark, data_dir))
+    # Only the schema is needed, so the labelling runs over no rows.
+    rows = training_rows(load_current_claims(spark, data_dir).limit(0))
     strings = {f.name for f in rows.schema.fields if f.dataType.typeName() == "string"}
     data = feature_roles(rows.columns, strings)
     return spark.createDataFrame(data, "column_name string, role string")

@@ -58,11 +58,12 @@ def label_rows(spark):
     return spark.createDataFrame([(c, v, ts(d)) for c, v, d, _, _ in LABEL_ROWS], schema)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 8])
-def test_labels_and_latest(spark, label_rows, buckets):
+@pytest.mark.parametrize("buckets,hot_rows", [(1, 1), (3, 1), (8, 1), (8, 1_000_000)])
+def test_labels_and_latest(spark, label_rows, buckets, hot_rows):
     spark.conf.set("spark.sql.shuffle.partitions", str(buckets))
     try:
-        got = {r["claim_id"]: r["target_claim_next_3m"] for r in add_claim_labels(label_rows).collect()}
+        labelled = add_claim_labels(label_rows, hot_rows=hot_rows)
+        got = {r["claim_id"]: r["target_claim_next_3m"] for r in labelled.collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == {c: lab for c, _, _, lab, _ in LABEL_ROWS}

@@ -33,12 +33,12 @@ def test_global_row_number(spark, buckets):
     assert got == {r[0]: i + 1 for i, r in enumerate(key)}
 
 
-@pytest.mark.parametrize("buckets", [1, 5, 11])
-def test_next_in_group(spark, buckets):
+@pytest.mark.parametrize("buckets,hot_rows", [(1, 50), (5, 50), (11, 50), (8, 10_000)])
+def test_next_in_group(spark, buckets, hot_rows):
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "id long, g long, v long, label int")
     order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
-    got = {r["id"]: r["nxt"] for r in next_in_group(df, ["g"], order, "id", "nxt", buckets).collect()}
+    got = {r["id"]: r["nxt"] for r in next_in_group(df, ["g"], order, "id", "nxt", buckets, hot_rows).collect()}
     expected = {}
     for g in {r[1] for r in rows}:
         members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2] is None, r[2] or 0, r[0]))
@@ -47,12 +47,12 @@ def test_next_in_group(spark, buckets):
     assert got == expected
 
 
-@pytest.mark.parametrize("buckets", [1, 6])
-def test_running_totals_and_auc(spark, buckets):
+@pytest.mark.parametrize("buckets,hot_rows", [(1, 50), (6, 50), (6, 10_000)])
+def test_running_totals_and_auc(spark, buckets, hot_rows):
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "id long, g long, v long, label int").filter(F.col("v").isNotNull())
     got = {r["id"]: r["label_before"] for r in running_totals(df, ["g"], [F.col("v"), F.col("id")], ["label"],
-                                                                 buckets=buckets).collect()}
+                                                                 buckets=buckets, hot_rows=hot_rows).collect()}
     kept = [r for r in rows if r[2] is not None]
     for r in kept:
         before = sum(o[3] for o in kept if o[1] == r[1] and (o[2], o[0]) < (r[2], r[0]))
