@@ -120,3 +120,30 @@ def forecast_errors(
         F.avg(F.abs(e)).alias("mae"),
         F.avg(F.when(ape <= mape_cap, ape)).alias("mape"),
     )
+
+
+def last_window_score(
+    actuals: DataFrame,
+    forecasts: DataFrame,
+    group: Sequence[str],
+    horizon: int,
+    actual: str = "cost",
+    predicted: str = "forecasted_cost",
+) -> DataFrame:
+    """Score the first ``horizon`` supplied forecast steps against the last
+    ``horizon`` actuals of each series; undefined (null) when a series has
+    fewer than 2 x ``horizon`` points.
+
+    ``actuals`` carries (group, idx) with idx the 0-based position in the
+    series; ``forecasts`` carries (group, step) with steps 1...
+    """
+    keys = list(group)
+    sizes = actuals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    tail = actuals.join(sizes, keys).filter(F.col("idx") >= F.col("_n") - horizon).withColumn(
+        "step", (F.col("idx") - (F.col("_n") - horizon) + 1).cast("int")
+    )
+    paired = tail.filter(F.col("_n") >= 2 * horizon).join(
+        forecasts.filter(F.col("step") <= horizon).select(*keys, "step", predicted), [*keys, "step"]
+    )
+    scored = forecast_errors(paired, actual, predicted, keys)
+    return sizes.join(scored, keys, "left").drop("_n")

@@ -249,3 +249,22 @@ def test_season_helper_handles_null(spark):
     s, c = season_sin_cos(F.lit(None).cast("string"))
     r = spark.range(1).select(s.alias("s"), c.alias("c")).first()
     assert r["s"] is None and r["c"] is None
+
+
+def test_last_window_score(spark):
+    from claimcast.operators.metrics import last_window_score
+
+    actuals = spark.createDataFrame(
+        [("A", i, v) for i, v in enumerate([5.0, 5.0, 5.0, 5.0, 100.0, 0.0, 10.0, 200.0])]
+        + [("B", i, 1.0) for i in range(5)],
+        "k string, idx int, cost double",
+    )
+    forecasts = spark.createDataFrame(
+        [("A", s, v) for s, v in zip(range(1, 6), [110.0, 5.0, 70.0, 150.0, 999.0])]
+        + [("B", s, 1.0) for s in range(1, 6)],
+        "k string, step int, forecasted_cost double",
+    )
+    got = {r["k"]: r for r in last_window_score(actuals, forecasts, ["k"], 4).collect()}
+    assert got["A"]["rmse"] == pytest.approx(39.449335, abs=1e-6)
+    assert got["A"]["mape"] == pytest.approx(17.5)
+    assert got["B"]["rmse"] is None
