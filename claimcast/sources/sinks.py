@@ -47,3 +47,23 @@ def write_document(df: DataFrame, path: str, spark: SparkSession | None = None)
     target = resolve_output(spark or df.sparkSession, path)
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(target)
     return target
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    hpath, fs = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "ok\n") -> None:
+    """Create a small marker file (overwriting), on any file system Spark can reach."""
+    hpath, fs = _filesystem(spark, path)
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
