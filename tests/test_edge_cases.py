@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimcast.functions.features import add_derived_features, season_sin_cos
 from claimcast.functions.formatting import percent_label, rupee_label
