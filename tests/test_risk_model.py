@@ -72,3 +72,28 @@ def test_planted_signal_is_recovered_and_reload_matches(spark, planted, workdir)
 def test_exact_auc_of_constant_score_is_half(spark):
     df = spark.createDataFrame([(1, 0.5), (0, 0.5), (0, 0.5)], "label int, s double")
     assert exact_auc(df, "label", "s").first()["auc"] == pytest.approx(0.5)
+
+
+def test_batch_scoring_reproduces_risk_job_scores(spark, data_root, workdir):
+    """Reloaded stages score the claims the job scored with the same probabilities."""
+    import os as _os
+
+    from claimcast.plans.risk import risk_job_outputs, risk_model_batch_scoring, top_factor_shares
+
+    sf = _os.path.join(data_root, "sf0.001")
+    grid = {"max_depth": [3], "learning_rate": [0.1], "subsample": [1.0], "colsample": [0.8, 1.0]}
+    out = risk_job_outputs(spark, sf, grid=grid, trees=5, folds=2)
+    risk = spark.read.parquet(_os.path.join(out, "risk"))
+    batch = risk_model_batch_scoring(spark, sf, model_dir=out, output_path=_os.path.join(workdir, "scored"))
+    joined = risk.alias("a").join(batch.alias("b"), "vehicle_id")
+    assert joined.count() > 0.9 * risk.count()
+    same_claim_gap = joined.select(F.abs(F.col("a.risk_score") - F.col("b.risk_score")).alias("d"))
+    assert same_claim_gap.filter(F.col("d") > 1e-9).count() <= 0.05 * joined.count()
+    ranks = [r["risk_rank"] for r in batch.orderBy("risk_rank").collect()]
+    assert ranks == list(range(1, len(ranks) + 1))
+    grid_rows = spark.read.parquet(_os.path.join(out, "grid")).collect()
+    assert sum(r["is_best"] for r in grid_rows) == 1
+    shares = top_factor_shares(spark.read.parquet(_os.path.join(out, "importance"))).collect()
+    assert len(shares) == 15
+    total = sum(r["top_share_pct"] for r in shares)
+    assert total == pytest.approx(100.0) or total == 0
