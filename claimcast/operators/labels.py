@@ -25,14 +25,17 @@ def add_next_claim(
 ) -> DataFrame:
     """Add the claim date of the vehicle's following claim.
 
-    Claims of a null vehicle form no group and get null.  A vehicle with more
+    Claims of a null vehicle form no group and get null; they bypass the
+    ordering step, so a large share of them costs nothing.  A vehicle with more
     than ``hot_rows`` claims is ordered by the range-partitioned path, so a
     fleet vehicle with a large share of all claims is spread over many tasks.
     """
-    with_next = next_in_group(df, ["vehicle_id"], claim_order(), "claim_date", out_col, hot_rows=hot_rows)
-    return with_next.withColumn(
-        out_col, F.when(F.col("vehicle_id").isNotNull(), F.col(out_col))
+    known = df.filter(F.col("vehicle_id").isNotNull())
+    unknown = df.filter(F.col("vehicle_id").isNull()).withColumn(
+        out_col, F.lit(None).cast("timestamp_ntz")
     )
+    with_next = next_in_group(known, ["vehicle_id"], claim_order(), "claim_date", out_col, hot_rows=hot_rows)
+    return with_next.unionByName(unknown)
 
 
 def horizon_label(horizon_months: int = 3, next_col: str = "next_claim_date"):
