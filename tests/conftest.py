@@ -72,6 +72,8 @@ def canon(v):
     if isinstance(v, (int, np.integer)):
         return str(int(v))
     if isinstance(v, (float, np.floating)):
+        if math.isinf(v):
+            return "inf" if v > 0 else "-inf"
         v = round(float(v), 6) + 0.0
         return str(int(v)) if v == int(v) and abs(v) < 1e15 else repr(v)
     if isinstance(v, (list, tuple, np.ndarray)):
