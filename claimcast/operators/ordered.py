@@ -57,14 +57,29 @@ def global_row_number(
     """Number all rows 1..N in ``order`` without moving them to one task.
 
     ``order`` must be a total order (end it with a unique key) for the numbers
-    to be reproducible.  Bucket sizes are summed into running offsets on a
-    table of one row per bucket, which is broadcast back.
+    to be reproducible.  Rows are range-partitioned and sorted inside each
+    bucket; a row's position in its bucket is read off
+    ``monotonically_increasing_id`` in that same stage (no second shuffle),
+    and bucket sizes are summed into running offsets on a table of one row
+    per bucket, which is broadcast back.
     """
-    ranged = range_buckets(df, order, buckets)
-    local = ranged.withColumn(
-        "_local_rn", F.row_number().over(Window.partitionBy(BUCKET).orderBy(*_cols(order)))
+    shared_dir(df.sparkSession)
+    n = buckets or num_buckets(df.sparkSession)
+    cols = _cols(order)
+    tagged = (
+        df.repartitionByRange(n, *cols)
+        .sortWithinPartitions(*cols)
+        .withColumns(
+            {
+                BUCKET: F.spark_partition_id(),
+                "_local_rn": F.monotonically_increasing_id()
+                - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+                + 1,
+            }
+        )
+        .checkpoint(eager=True)
     )
-    sizes = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    sizes = tagged.groupBy(BUCKET).agg(F.max("_local_rn").alias("_bucket_rows"))
     offsets = sizes.select(
         BUCKET,
         F.coalesce(
@@ -75,7 +90,7 @@ def global_row_number(
         ).alias("_offset"),
     )
     return (
-        local.join(F.broadcast(offsets), BUCKET)
+        tagged.join(F.broadcast(offsets), BUCKET)
         .withColumn(out_col, (F.col("_local_rn") + F.col("_offset")).cast("long"))
         .drop(BUCKET, "_local_rn", "_offset")
     )
