@@ -24,14 +24,22 @@ def latest_per_key(
     a hot key are reduced before the shuffle.  ``versions_col`` optionally
     counts the distinct versions seen per key.
     """
-    order = [F.col(version_col).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in tie_breakers]]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = df.withColumn("_version_rank", F.row_number().over(w))
-    current = ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
     if versions_col is None:
-        return current
-    counts = df.groupBy(*keys).agg(F.count_distinct(version_col).alias(versions_col))
-    return current.join(counts, list(keys), "inner")
+        order = [F.col(version_col).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in tie_breakers]]
+        w = Window.partitionBy(*keys).orderBy(*order)
+        ranked = df.withColumn("_version_rank", F.row_number().over(w))
+        return ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
+    # One aggregate: the latest row and the set of versions seen, both with
+    # map-side partial results, so a single shuffle serves both.
+    others = [c for c in df.columns if c not in keys]
+    rank_key = F.struct(
+        F.col(version_col).isNotNull(), F.col(version_col), *[F.col(c) for c in tie_breakers]
+    )
+    latest = df.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in others]), rank_key).alias("_row"),
+        F.size(F.collect_set(version_col)).cast("long").alias(versions_col),
+    )
+    return latest.select(*keys, "_row.*", versions_col)
 
 
 def current_claims(claims: DataFrame) -> DataFrame:
