@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +46,19 @@ def range_buckets(df: DataFrame, order: Sequence[str | Column], buckets: int | N
     shared_dir(df.sparkSession)
     n = buckets or num_buckets(df.sparkSession)
     tagged = df.repartitionByRange(n, *_cols(order)).withColumn(BUCKET, F.spark_partition_id())
-    return tagged.checkpoint(eager=True)
+    return durable(tagged)
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    The rows are persisted while the checkpoint is written so they are
+    computed once, then released.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
 
 
 def global_row_number(
@@ -77,8 +90,8 @@ def global_row_number(
                 + 1,
             }
         )
-        .checkpoint(eager=True)
     )
+    tagged = durable(tagged)
     sizes = tagged.groupBy(BUCKET).agg(F.max("_local_rn").alias("_bucket_rows"))
     offsets = sizes.select(
         BUCKET,
