@@ -111,9 +111,10 @@ def test_ratios_and_season(spark):
     assert out[5]["season_sin"] is None and out[6]["season_sin"] is None
 
 
-def test_numeric_statistics(spark):
+@pytest.mark.parametrize("buffer_rows", [0, 2_000_000])
+def test_numeric_statistics(spark, buffer_rows):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (100.0,), (None,)], "x double")
-    s = numeric_statistics(df, ["x"]).collect()[0]
+    s = numeric_statistics(df, ["x"], buffer_rows=buffer_rows).collect()[0]
     assert s["median"] == pytest.approx(3.0)
     assert s["lower_clip"] == pytest.approx(1.05)
     assert s["upper_clip"] == pytest.approx(95.2)
@@ -121,9 +122,10 @@ def test_numeric_statistics(spark):
     assert s["scale"] == pytest.approx(34.518430, abs=1e-6)
 
 
-def test_all_null_numeric_feature_is_dropped(spark):
+@pytest.mark.parametrize("buffer_rows", [0, 2_000_000])
+def test_all_null_numeric_feature_is_dropped(spark, buffer_rows):
     df = spark.createDataFrame([(1.0, None), (2.0, None)], "x double, y double")
-    assert [r["feature"] for r in numeric_statistics(df, ["x", "y"]).collect()] == ["x"]
+    assert [r["feature"] for r in numeric_statistics(df, ["x", "y"], buffer_rows=buffer_rows).collect()] == ["x"]
 
 
 def test_categorical_vocabulary(spark):

@@ -68,12 +68,13 @@ def test_running_totals_and_auc(spark, buckets, hot_rows):
             assert auc[g] is None
 
 
-def test_exact_quantiles_match_linear_rule(spark):
+@pytest.mark.parametrize("buffer_rows", [0, 2_000_000])
+def test_exact_quantiles_match_linear_rule(spark, buffer_rows):
     import numpy as np
 
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "id long, g long, v long, label int")
-    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "v", [0.01, 0.5, 0.99], ["g"]).collect()}
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "v", [0.01, 0.5, 0.99], ["g"], buffer_rows=buffer_rows).collect()}
     for g in {r[1] for r in rows}:
         vals = [r[2] for r in rows if r[1] == g and r[2] is not None]
         if not vals:
