@@ -24,9 +24,13 @@ def write_table(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
 ) -> str:
-    """Write ``df`` (overwrite) and return where it went.  CSV gets a header row."""
+    """Write ``df`` to a new folder and return where it went.  CSV gets a header row.
+
+    Nothing is replaced: writing to an existing path is an error, so a path
+    passed in by a caller is never cleared.
+    """
     target = resolve_output(spark or df.sparkSession, path)
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:
@@ -45,7 +49,7 @@ def write_and_reload(df: DataFrame, path: str, spark: SparkSession | None = None
 def write_document(df: DataFrame, path: str, spark: SparkSession | None = None) -> str:
     """Write a one-row document as JSON, keeping null fields (undefined metrics stay null)."""
     target = resolve_output(spark or df.sparkSession, path)
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(target)
+    df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", False).json(target)
     return target
 
 
@@ -62,8 +66,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "ok\n") -> None:
-    """Create a small marker file (overwriting), on any file system Spark can reach."""
+    """Create a small marker file, on any file system Spark can reach.
+
+    An existing file is left alone (creating it again is an error).
+    """
     hpath, fs = _filesystem(spark, path)
-    stream = fs.create(hpath, True)
+    stream = fs.create(hpath, False)
     stream.write(bytearray(text.encode()))
     stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Text of a small marker file."""
+    hpath, fs = _filesystem(spark, path)
+    stream = fs.open(hpath)
+    jvm = spark.sparkContext._jvm
+    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return str(text)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    hpath, fs = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
