@@ -1,4 +1,5 @@
-"""Hand-computed edge cases of the operators, on small rows built here."""
+"""Hand-computed edge cases of the operators, on small rows built here (the claims,
+dates and amounts are made up for the tests)."""
 
 from __future__ import annotations
 
