@@ -1,0 +1,21 @@
+"""Helpers of the corpus tests."""
+
+from __future__ import annotations
+
+import pytest
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.fixture()
+def make_docs(spark):
+    """A documents table from (doc_id, text) pairs or (doc_id, text, source) triples."""
+
+    def build(rows):
+        full = [
+            (r[0], r[1], "en", r[2] if len(r) > 2 else "s", None if r[1] is None else len(r[1]))
+            for r in rows
+        ]
+        return spark.createDataFrame(full, DOCS)
+
+    return build
