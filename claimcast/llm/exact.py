@@ -9,6 +9,9 @@ from claimcast.llm.common import lower_ascii, salt, stored
 from claimcast.session import num_buckets
 from claimcast.sources.tables import read_table
 
+# Characters of a text that the splitters of the content sort look at.
+START = 32
+
 
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
@@ -21,9 +24,10 @@ def exact_duplicates(
 
     The normalised texts are range-partitioned by sampled splitters and sorted,
     which puts equal texts next to each other; the window compares neighbours in
-    full.  A second sort key spreads the copies of one text over sub-groups, so a
-    text held by a third of all rows is still dealt over many tasks; sub-groups
-    are joined up through one small row each.
+    full.  Splitters hold the start of a text and a hash of the rest, so the sample
+    stays small however long texts are.  A last sort key spreads the copies of one text
+    over sub-groups, so a text held by a third of all rows is still dealt over many
+    tasks; sub-groups are joined up through one small row each.
 
     A null text counts as empty and equals other empty texts.  A null id sorts
     before all others.  Of rows that repeat both id and text one stays.  An empty
@@ -37,12 +41,16 @@ def exact_duplicates(
 
     rows = docs.select(
         F.col(id_col).alias("doc_id"), lower_ascii(F.col(text_col)).alias("norm")
-    ).withColumn("salt", salt(F.col("doc_id")))
+    )
+    rows = rows.withColumns(
+        {"start": F.substring("norm", 1, START), "rest": F.xxhash64("norm"), "salt": salt(F.col("doc_id"))}
+    )
     parts = num_buckets(docs.sparkSession)
-    together = Window.partitionBy("norm", "salt")
+    splitters = ["start", "rest", "salt"]
+    together = Window.partitionBy(*splitters, "norm")
     ordered = together.orderBy(first("doc_id"))
     runs = stored(
-        rows.repartitionByRange(parts, "norm", "salt")
+        rows.repartitionByRange(parts, *splitters)
         .withColumns({"place": F.row_number().over(ordered), "rows": F.count(F.lit(1)).over(together)})
         .select("doc_id", F.sha2("norm", 256).alias("text_sha256"), "salt", "place", "rows"),
         "exact-runs",
