@@ -13,8 +13,9 @@ Regions are dealt out by anchor.  Each task keeps a logarithmic family of sorted
 suffix arrays: an arriving batch is sorted, merge-scanned against every level for
 equal regions, and becomes a new level; levels of equal rank merge.  Of equal regions
 the earliest stays in the index and the others are found copies.  Where different
-regions share an anchor, as at the edges of a copied passage, their windows are
-compared one by one in the same way.
+regions share an anchor, as at the edges of a copied passage, they are compared again
+in the same way, first in blocks of sixteen windows and then, in blocks that agree in
+part, window by window.
 
 The arrays are in order of fingerprints, not of the alphabet; equal strings are
 neighbours either way.  Anchor and region fingerprints (128 bits) must both agree.
@@ -39,7 +40,9 @@ LENGTH = 100
 BLOCK = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 MIX = np.uint64(0xD6E8FEB86659FD93)
-SPAN_BITS = 16
+# Places pack a byte offset, the distance from there to the anchor and a number of windows.
+BITS = 12
+BLOCK_WINDOWS = 16
 REGION = "key long, whole long, doc long, at long, found boolean"
 NAMES = ["key", "whole", "doc", "at"]
 
@@ -65,7 +68,8 @@ def _hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def _regions(data: np.ndarray, ends: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Regions of a block: first window start, number of windows, anchor hash, region hash.
+    """Regions of a block: first window start, distance to the anchor, number of windows,
+    anchor hash, region hash.
 
     ``ends`` gives, for each window start, the end of its document; windows that
     would cross it are left out.
@@ -89,7 +93,17 @@ def _regions(data: np.ndarray, ends: np.ndarray, length: int, seed: int) -> tupl
     first = np.concatenate([[0], cut]) if valid[0] else cut
     # A region lasts until the next one starts or its document has no more windows.
     until = np.minimum(np.append(first[1:], starts), ends[first] - length + 1)
-    return first, until - first, seeds[anchor[first]], _hashes(sums, first, until + length - 1)
+    back = anchor[first] - first
+    return first, back, until - first, seeds[anchor[first]], _hashes(sums, first, until + length - 1)
+
+
+def _place(start: np.ndarray, back: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    return (start << 2 * BITS) | (back << BITS) | windows
+
+
+def _unpacked(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    low = (1 << BITS) - 1
+    return at >> 2 * BITS, (at >> BITS) & low, at & low
 
 
 def _losers(doc: np.ndarray, at: np.ndarray, other_doc: np.ndarray, other_at: np.ndarray) -> np.ndarray:
@@ -167,39 +181,53 @@ def _sampled(docs: DataFrame, length: int, seed: int) -> DataFrame:
                 doc = np.searchsorted(offsets, np.arange(low, high), side="right") - 1
                 block = data[low : min(high + length - 1, len(data))]
                 block = np.pad(block, (0, high - low + length - 1 - len(block)))
-                first, span, key, whole = _regions(block, offsets[doc + 1] - low, length, seed)
+                first, back, span, key, whole = _regions(block, offsets[doc + 1] - low, length, seed)
                 if len(first):
                     owner = doc[first]
-                    at = ((first + low - offsets[owner]) << SPAN_BITS) + span
+                    at = _place(first + low - offsets[owner], back, span)
                     yield _local_copies(np.stack([key.view(np.int64), whole.view(np.int64), ids[owner], at]))
 
     return docs.mapInArrow(run, REGION)
 
 
-def _windows(flagged: DataFrame, length: int) -> DataFrame:
-    """The single windows of the regions listed in column ``regions`` of each document."""
+def _refined(flagged: DataFrame, length: int, width: int) -> DataFrame:
+    """Split the regions listed in column ``regions`` of each document into blocks of up
+    to ``width`` windows.
+
+    Blocks are aligned to the anchor, so those of equal regions coincide.  Their key is
+    the hash of the string that all windows of a full block share; single windows keep
+    the key of the block they come from.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, regions in zip(*batch.columns):
-                data = np.frombuffer(text.as_py(), np.uint8)
+                data = np.frombuffer(text.as_buffer(), np.uint8)
                 keys, ats = (regions.values.field(f).to_numpy() for f in ("key", "at"))
                 for low in range(0, len(ats), 1024):
-                    at, key = ats[low : low + 1024], keys[low : low + 1024]
-                    start, span = at >> SPAN_BITS, at & ((1 << SPAN_BITS) - 1)
+                    start, back, span = _unpacked(ats[low : low + 1024])
                     fits = start + span + length - 1 <= len(data)
-                    start, span, key = start[fits], span[fits], key[fits]
+                    start, back, span, key = start[fits], back[fits], span[fits], keys[low : low + 1024][fits]
+                    if not len(start):
+                        continue
                     size = span + length - 1
                     base = np.cumsum(size) - size
                     sums = _sums(data[np.repeat(start - base, size) + np.arange(size.sum())])
-                    step = np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span)
-                    spot = np.repeat(base, span) + step
-                    if len(spot):
-                        whole = _hashes(sums, spot, spot + length).view(np.int64)
-                        place = ((np.repeat(start, span) + step) << SPAN_BITS) + 1
-                        yield _local_copies(
-                            np.stack([np.repeat(key, span), whole, np.full(len(spot), doc.as_py()), place])
-                        )
+                    region = np.repeat(np.arange(len(span)), span)
+                    step = np.arange(len(region)) - (np.cumsum(span) - span)[region]
+                    block = (back[region] - step) // width
+                    new = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (region[1:] != region[:-1])))
+                    windows = np.diff(np.append(new, len(region)))
+                    region, step, block = region[new], step[new], block[new]
+                    first = base[region] + step
+                    whole = _hashes(sums, first, first + windows - 1 + length)
+                    if width > 1:
+                        core = base[region] + back[region] - width * block
+                        shared = _hashes(sums, core, core + length - width + 1).view(np.int64)
+                    else:
+                        shared = key[region]
+                    place = _place(start[region] + step, back[region] - step, windows)
+                    yield _local_copies(np.stack([shared, whole.view(np.int64), np.full(len(new), doc.as_py()), place]))
 
     return flagged.mapInArrow(run, REGION)
 
@@ -230,9 +258,8 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
                 text = text.as_py()
                 spans, kept, done = [], [], 0
                 if copies.is_valid:
-                    at = np.sort(copies.values.to_numpy())
-                    start = at >> SPAN_BITS
-                    end = np.minimum(start + (at & ((1 << SPAN_BITS) - 1)) + length - 1, len(text))
+                    start, _, windows = _unpacked(np.sort(copies.values.to_numpy()))
+                    end = np.minimum(start + windows + length - 1, len(text))
                     end = np.maximum.accumulate(end)
                     new = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
                     spans = list(zip(start[new].tolist(), end[np.append(new[1:] - 1, len(end) - 1)].tolist()))
@@ -263,8 +290,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     at the same offset of two of them is no copy, and both get the spans of either.
     An empty table gives an empty result.  Further columns are ignored.
     """
-    if length < 20 or length > 1 << (SPAN_BITS - 1):
-        raise ValueError("length must lie between 20 and 32768 bytes")
+    if not 20 <= length < 1 << BITS:
+        raise ValueError(f"length must lie between 20 and {(1 << BITS) - 1} bytes")
     ship_package(docs.sparkSession)
     unknown = F.lit(-(1 << 63)).cast("long")
     texts = docs.select(
@@ -272,9 +299,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     )
     regions = stored(_copies(_sampled(texts, length, max(8, length // 5)), F.col("key")), "passages")
-    unclear = regions.filter("not found").groupBy("doc").agg(F.collect_list(F.struct("key", "at")).alias("regions"))
-    windows = _windows(texts.join(unclear, "doc").select("doc", "text", "regions"), length)
-    copies = regions.filter("found").unionByName(_copies(windows, F.col("whole")).filter("found"))
+
+    def unclear(rows: DataFrame) -> DataFrame:
+        listed = rows.filter("not found").groupBy("doc").agg(F.collect_list(F.struct("key", "at")).alias("regions"))
+        return texts.join(listed, "doc").select("doc", "text", "regions")
+
+    blocks = _copies(_refined(unclear(regions), length, min(BLOCK_WINDOWS, length // 5)), F.col("key"))
+    windows = _copies(_refined(unclear(blocks), length, 1), F.xxhash64("key", "whole"))
+    copies = regions.unionByName(blocks).unionByName(windows).filter("found")
     by_doc = copies.groupBy("doc").agg(F.collect_set("at").alias("copies"))
     return _cut(texts.join(by_doc, "doc", "left").select("doc", "text", "copies"), length).select(
         F.nullif("doc", unknown).alias("doc_id"), "n_bytes", "spans", "kept"
