@@ -29,5 +29,5 @@ def scrub_nonfinite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 def trimmed_or_null(col: str | Column) -> Column:
     """Text trimmed of surrounding white space; empty text becomes null."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
+    t = F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
     return F.when(F.length(t) > 0, t)

@@ -1,22 +1,13 @@
-"""Joins against dimension tables with a checked broadcast."""
+"""Joins against dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def attach_dimension(
-    facts: DataFrame, dimension: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def attach_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left-join ``dimension`` (unique on ``key``) to ``facts``.
 
-    The dimension is counted first: it is broadcast only when it has at most
-    ``max_rows`` rows, otherwise both sides shuffle on the key as usual.
+    Spark broadcasts the dimension if its bytes are below the session's threshold.
     """
-    rows = dimension.count()
-    side = F.broadcast(dimension) if rows <= max_rows else dimension
-    return facts.join(side, key, "left")
+    return facts.join(dimension, key, "left")

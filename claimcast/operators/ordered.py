@@ -3,10 +3,8 @@
 A window with no partition key runs in a single task, and a window keyed by a
 group puts a whole group in one task.  Both break down when the table is large
 or one key (a fleet vehicle, a central dealer, a single score value) holds a
-large share of the rows.  The helpers here count group sizes first: ordinary
-groups use one keyed window (a single shuffle), while groups above a row
-threshold, and ungrouped global orders, are range-partitioned on (group keys,
-order keys), so every bucket holds a contiguous slice of the order of roughly
+large share of the rows.  Where groups can be large, and for global orders, the helpers here
+range-partition on (group keys, order keys), so every bucket holds a contiguous slice of the order of roughly
 equal size, however skewed the keys.  Work inside a bucket is an ordinary
 window; what crosses bucket borders is carried by a small per-bucket summary
 table (one row per bucket and group present in it).
@@ -19,7 +17,6 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimcast.session import num_buckets, shared_dir
 
@@ -109,7 +106,7 @@ def global_row_number(
     )
 
 
-def _ranged_running_totals(
+def running_totals(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str | Column],
@@ -145,131 +142,25 @@ def _ranged_running_totals(
     )
     if broadcast_offsets:
         offsets = F.broadcast(offsets)
-    joined = local.join(offsets, [BUCKET, *keys], "inner") if keys else local.join(offsets, BUCKET)
+    # Null keys form a group like any other.
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in (BUCKET, *keys)})
+    same = F.col(BUCKET) == F.col(f"_of_{BUCKET}")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    joined = local.join(offsets, same)
     out = joined.withColumns(
         {f"{v}{suffix}": F.col(f"_local_{v}") + F.col(f"_off_{v}") for v in values}
     )
-    return out.drop(BUCKET, *[f"_local_{v}" for v in values], *[f"_off_{v}" for v in values])
-
-
-def _ranged_next_in_group(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    value: str,
-    out_col: str,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Add ``out_col``: ``value`` of the following row of the same group in ``order``.
-
-    Null for the last row of a group.  Inside a bucket this is a plain ``lead``;
-    the last row of a group in a bucket takes the first value of that group in
-    the next bucket that holds it, looked up from a table with one row per
-    (bucket, group) pair.  Only those border rows go through the join.
-    """
-    keys = list(group)
-    order_cols = _cols(order)
-    ranged = range_buckets(df, [*keys, *order], buckets)
-    w = Window.partitionBy(BUCKET, *keys).orderBy(*order_cols)
-    local = ranged.withColumns(
-        {
-            out_col: F.lead(value).over(w),
-            "_is_border": F.lead(F.lit(1)).over(w).isNull(),
-            "_is_first": F.row_number().over(w) == 1,
-        }
-    )
-    # First value of each group inside each bucket.
-    firsts = local.filter(F.col("_is_first")).select(BUCKET, *keys, F.col(value).alias("_first"))
-    w_next = Window.partitionBy(*keys).orderBy(BUCKET)
-    carry = firsts.select(BUCKET, *keys, F.lead("_first").over(w_next).alias("_carry"))
-    inner = local.filter(~F.col("_is_border"))
-    border = (
-        local.filter(F.col("_is_border"))
-        .drop(out_col)
-        .join(carry, [BUCKET, *keys], "left")
-        .withColumnRenamed("_carry", out_col)
-    )
-    columns = [*df.columns, out_col]
-    return inner.select(*columns).unionByName(border.select(*columns))
-
-
-# Groups above this many rows are too large for one task and take the
-# range-partitioned path; all other groups use one plain keyed window.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int) -> list[tuple]:
-    """Keys of the groups holding more than ``hot_rows`` rows.
-
-    One counting aggregate; at most rows / ``hot_rows`` keys come back, so the
-    list is small by construction.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return [tuple(r) for r in counts.filter(F.col("_rows") > hot_rows).select(*keys).collect()]
-
-
-def split_hot(df: DataFrame, keys: Sequence[str], hot: list[tuple]) -> tuple[DataFrame, DataFrame]:
-    """(rows of ordinary groups, rows of hot groups); keys compare null-safely."""
-    schema = T.StructType([df.schema[k] for k in keys])
-    hot_df = F.broadcast(df.sparkSession.createDataFrame(hot, schema).toDF(*[f"_hot_{k}" for k in keys]))
-    cond = [df[k].eqNullSafe(hot_df[f"_hot_{k}"]) for k in keys]
-    return df.join(hot_df, cond, "left_anti"), df.join(hot_df, cond, "left_semi")
+    return out.drop(*[f"_of_{c}" for c in (BUCKET, *keys)], BUCKET, *[f"_local_{v}" for v in values], *[f"_off_{v}" for v in values])
 
 
 def next_in_group(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    value: str,
-    out_col: str,
-    buckets: int | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
+    df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: str, out_col: str
 ) -> DataFrame:
     """Add ``out_col``: ``value`` of the following row of the same group in ``order``
     (null for a group's last row).
 
-    Ordinary groups get a plain ``lead`` over a window keyed by the group, a
-    single shuffle.  Groups above ``hot_rows`` rows go through the
-    range-partitioned path, so one huge group is spread over many tasks.
-    """
-    keys = list(group)
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    hot = hot_groups(df, keys, hot_rows)
-    if not hot:
-        return df.withColumn(out_col, F.lead(value).over(w))
-    cold, warm = split_hot(df, keys, hot)
-    plain = cold.withColumn(out_col, F.lead(value).over(w))
-    return plain.unionByName(_ranged_next_in_group(warm, keys, order, value, out_col, buckets))
-
-
-def running_totals(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    values: Sequence[str],
-    suffix: str = "_before",
-    buckets: int | None = None,
-    broadcast_offsets: bool = False,
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """Add, per row, the sum of each ``values`` column over earlier rows of its
-    group (strict row order by ``order``).
-
-    Without groups the whole table is one ordered sequence and always takes
-    the range-partitioned path; with groups, only groups above ``hot_rows``
-    rows do and the rest use a plain keyed window.
+    For groups that stay small however large the table is, such as the claims of
+    one vehicle: a group is ordered in one task.
     """
-    keys = list(group)
-    if not keys:
-        return _ranged_running_totals(df, keys, order, values, suffix, buckets, broadcast_offsets)
-    w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
-
-    def plain(d: DataFrame) -> DataFrame:
-        return d.withColumns({f"{v}{suffix}": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in values})
-
-    hot = hot_groups(df, keys, hot_rows)
-    if not hot:
-        return plain(df)
-    cold, warm = split_hot(df, keys, hot)
-    ranged = _ranged_running_totals(warm, keys, order, values, suffix, buckets, broadcast_offsets)
-    return plain(cold).unionByName(ranged.select(*plain(cold).columns))
+    return df.withColumn(out_col, F.lead(value).over(Window.partitionBy(*group).orderBy(*_cols(order))))

@@ -58,11 +58,11 @@ def label_rows(spark):
     return spark.createDataFrame([(c, v, ts(d)) for c, v, d, _, _ in LABEL_ROWS], schema)
 
 
-@pytest.mark.parametrize("buckets,hot_rows", [(1, 1), (3, 1), (8, 1), (8, 1_000_000)])
-def test_labels_and_latest(spark, label_rows, buckets, hot_rows):
+@pytest.mark.parametrize("buckets", [1, 3, 8])
+def test_labels_and_latest(spark, label_rows, buckets):
     spark.conf.set("spark.sql.shuffle.partitions", str(buckets))
     try:
-        labelled = add_claim_labels(label_rows, hot_rows=hot_rows)
+        labelled = add_claim_labels(label_rows)
         got = {r["claim_id"]: r["target_claim_next_3m"] for r in labelled.collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
@@ -112,10 +112,9 @@ def test_ratios_and_season(spark):
     assert out[5]["season_sin"] is None and out[6]["season_sin"] is None
 
 
-@pytest.mark.parametrize("buffer_rows", [0, 2_000_000])
-def test_numeric_statistics(spark, buffer_rows):
+def test_numeric_statistics(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (100.0,), (None,)], "x double")
-    s = numeric_statistics(df, ["x"], buffer_rows=buffer_rows).collect()[0]
+    s = numeric_statistics(df, ["x"]).collect()[0]
     assert s["median"] == pytest.approx(3.0)
     assert s["lower_clip"] == pytest.approx(1.05)
     assert s["upper_clip"] == pytest.approx(95.2)
@@ -123,10 +122,9 @@ def test_numeric_statistics(spark, buffer_rows):
     assert s["scale"] == pytest.approx(34.518430, abs=1e-6)
 
 
-@pytest.mark.parametrize("buffer_rows", [0, 2_000_000])
-def test_all_null_numeric_feature_is_dropped(spark, buffer_rows):
+def test_all_null_numeric_feature_is_dropped(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None)], "x double, y double")
-    assert [r["feature"] for r in numeric_statistics(df, ["x", "y"], buffer_rows=buffer_rows).collect()] == ["x"]
+    assert [r["feature"] for r in numeric_statistics(df, ["x", "y"]).collect()] == ["x"]
 
 
 def test_categorical_vocabulary(spark):

@@ -33,12 +33,11 @@ def test_global_row_number(spark, buckets):
     assert got == {r[0]: i + 1 for i, r in enumerate(key)}
 
 
-@pytest.mark.parametrize("buckets,hot_rows", [(1, 50), (5, 50), (11, 50), (8, 10_000)])
-def test_next_in_group(spark, buckets, hot_rows):
+def test_next_in_group(spark):
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "id long, g long, v long, label int")
     order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
-    got = {r["id"]: r["nxt"] for r in next_in_group(df, ["g"], order, "id", "nxt", buckets, hot_rows).collect()}
+    got = {r["id"]: r["nxt"] for r in next_in_group(df, ["g"], order, "id", "nxt").collect()}
     expected = {}
     for g in {r[1] for r in rows}:
         members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2] is None, r[2] or 0, r[0]))
@@ -47,12 +46,12 @@ def test_next_in_group(spark, buckets, hot_rows):
     assert got == expected
 
 
-@pytest.mark.parametrize("buckets,hot_rows", [(1, 50), (6, 50), (6, 10_000)])
-def test_running_totals_and_auc(spark, buckets, hot_rows):
+@pytest.mark.parametrize("buckets", [1, 6])
+def test_running_totals_and_auc(spark, buckets):
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "id long, g long, v long, label int").filter(F.col("v").isNotNull())
     got = {r["id"]: r["label_before"] for r in running_totals(df, ["g"], [F.col("v"), F.col("id")], ["label"],
-                                                                 buckets=buckets, hot_rows=hot_rows).collect()}
+                                                                 buckets=buckets).collect()}
     kept = [r for r in rows if r[2] is not None]
     for r in kept:
         before = sum(o[3] for o in kept if o[1] == r[1] and (o[2], o[0]) < (r[2], r[0]))
@@ -68,16 +67,21 @@ def test_running_totals_and_auc(spark, buckets, hot_rows):
             assert auc[g] is None
 
 
-@pytest.mark.parametrize("buffer_rows", [0, 2_000_000])
-def test_exact_quantiles_match_linear_rule(spark, buffer_rows):
+def test_exact_quantiles_match_linear_rule(spark):
     import numpy as np
 
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "id long, g long, v long, label int")
-    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "v", [0.01, 0.5, 0.99], ["g"], buffer_rows=buffer_rows).collect()}
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "v", [0.01, 0.5, 0.99], ["g"]).collect()}
     for g in {r[1] for r in rows}:
         vals = [r[2] for r in rows if r[1] == g and r[2] is not None]
         if not vals:
             continue
         for p in (0.01, 0.5, 0.99):
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)))
+
+
+def test_running_totals_keep_null_groups(spark):
+    df = spark.createDataFrame([(None, i, 1) for i in range(6)] + [("a", i, 1) for i in range(3)], "g string, i int, n int")
+    got = sorted((r.g or "", r.i, r.n_before) for r in running_totals(df, ["g"], ["i"], ["n"], buckets=3).collect())
+    assert got == [("", i, i) for i in range(6)] + [("a", i, i) for i in range(3)]

@@ -48,8 +48,8 @@ def brute_labels(rows, horizon_days=90):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=claim_rows, partitions=st.sampled_from([1, 3, 8]), hot_rows=st.sampled_from([1, 5, 1_000_000]))
-def test_labels_match_brute_force(spark, rows, partitions, hot_rows):
+@given(rows=claim_rows, partitions=st.sampled_from([1, 3, 8]))
+def test_labels_match_brute_force(spark, rows, partitions):
     data = [
         (cid, veh, None if day is None else BASE + dt.timedelta(days=day, hours=hour))
         for cid, veh, day, hour in rows
@@ -57,7 +57,7 @@ def test_labels_match_brute_force(spark, rows, partitions, hot_rows):
     df = spark.createDataFrame(data, "claim_id long, vehicle_id long, claim_date timestamp_ntz").repartition(partitions)
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        got = {r["claim_id"]: r["target_claim_next_3m"] for r in add_claim_labels(df, hot_rows=hot_rows).collect()}
+        got = {r["claim_id"]: r["target_claim_next_3m"] for r in add_claim_labels(df).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == brute_labels(rows)
