@@ -1,4 +1,4 @@
-"""Helpers of the corpus tests."""
+"""A fixture of the corpus tests, imported by those that use it."""
 
 from __future__ import annotations
 

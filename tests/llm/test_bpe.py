@@ -10,6 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from corpus_rows import make_docs
 from claimcast.llm.bpe import PATTERN, RANKS_FILE, Tokenizer, decode_ids, encode_texts
 
 with open(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:

@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import pytest
 
+from corpus_rows import make_docs
 from claimcast.llm.exact import drop_exact_duplicates, exact_duplicates
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

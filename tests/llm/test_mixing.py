@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_rows import make_docs
 from claimcast.llm.mixing import cheapest_flow, mix, take_mix, targets
 
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from corpus_rows import make_docs
 from claimcast.llm.quality import classify
 from claimcast.sources.tables import read_table
 

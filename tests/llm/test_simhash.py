@@ -7,6 +7,7 @@ import random
 import pytest
 import xxhash
 
+from corpus_rows import make_docs
 from claimcast.llm.components import connected_components
 from claimcast.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
 

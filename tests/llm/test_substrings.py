@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from corpus_rows import make_docs
 from claimcast.llm.substrings import remove_repeated_passages
 
 
