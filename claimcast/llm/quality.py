@@ -143,11 +143,13 @@ def classify(
     sites = sites.select(F.col("_site").alias("_of"), ((F.col("total") + weight * overall) / (F.col("n") + weight)).alias("_site_mean"))
     paths = paths.join(sites, F.col("_site").eqNullSafe(F.col("_of"))).drop("_of")
     weight = _shrinkage(paths, F.col("_site_mean"))
+    # Written out, so that its size is known and a small table is broadcast.
     paths = paths.select(
         F.col("_site").alias("_s"),
         F.col("_path").alias("_p"),
         ((F.col("total") + weight * F.col("_site_mean")) / (F.col("n") + weight)).alias("site_score"),
     )
+    paths = stored(paths, "quality")
     same = F.col("_site").eqNullSafe(F.col("_s")) & F.col("_path").eqNullSafe(F.col("_p"))
     odds = _logit(F.col("text_score")) + _logit(F.col("site_score")) - _logit(F.lit(overall))
     return (
