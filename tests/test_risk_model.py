@@ -7,10 +7,9 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from claimcast.ml.boosting import BoostedTreesModel
 from claimcast.ml.preprocessing import feature_names
 from claimcast.operators.metrics import exact_auc
 from claimcast.plans.risk import train_risk_model
@@ -53,13 +52,13 @@ def test_planted_signal_is_recovered_and_reload_matches(spark, planted, workdir)
     assert len(grid_rows) == 1 and grid_rows[0]["is_best"] and 0 <= grid_rows[0]["mean_auc"] <= 1
 
     prep = PipelineModel.load(os.path.join(out, "preprocessor"))
-    model = GBTClassificationModel.load(os.path.join(out, "model"))
-    assert len(feature_names(prep)) == model.numFeatures
+    model = BoostedTreesModel.load(os.path.join(out, "model"))
+    assert len(feature_names(prep)) == len(model.importances())
     vectors = spark.read.parquet(os.path.join(out, "vectors"))
     again = model.transform(prep.transform(planted)).select(
-        "claim_id", vector_to_array("probability")[1].alias("p2")
+        "claim_id", F.col("risk_score").alias("p2")
     )
-    first = model.transform(vectors).select("claim_id", vector_to_array("probability")[1].alias("p1"))
+    first = model.transform(vectors).select("claim_id", F.col("risk_score").alias("p1"))
     diff = first.join(again, "claim_id").select(F.abs(F.col("p1") - F.col("p2")).alias("d"))
     assert diff.agg(F.max("d")).first()[0] < 1e-9
 
@@ -97,3 +96,55 @@ def test_batch_scoring_reproduces_risk_job_scores(spark, data_root, workdir):
     assert len(shares) == 15
     total = sum(r["top_share_pct"] for r in shares)
     assert total == pytest.approx(100.0) or total == 0
+
+
+def test_trees_match_an_exhaustive_first_split():
+    """One stump on few values finds the split that trying every cut by hand finds."""
+    from claimcast.ml.boosting import LEAF_PENALTY, Rows, fit_trees
+
+    rng = np.random.default_rng(7)
+    n = 40
+    numeric = rng.integers(0, 9, size=(n, 2)).astype(float)
+    flags = rng.integers(0, 2, size=(n, 2)).astype(bool)
+    label = ((numeric[:, 1] > 4) ^ (rng.random(n) < 0.1)).astype(int)
+    active = np.where(flags, np.array([2, 3]), -1)
+    rows = Rows(numeric, active)
+    model = fit_trees(rows, 4, label, np.ones(n), 1, 0.1, 1.0, 1.0, 1, 42)
+
+    columns = np.hstack([numeric, flags])
+    slope, curve = 0.5 - label, np.full(n, 0.25)
+
+    def side(mask):
+        return slope[mask].sum() ** 2 / (curve[mask].sum() + LEAF_PENALTY)
+
+    gains = {}
+    for f in range(4):
+        for cut in np.unique(columns[:, f])[:-1]:
+            right = columns[:, f] > cut
+            if min(curve[right].sum(), curve[~right].sum()) >= 1:
+                gains[f, cut] = side(right) + side(~right) - side(np.ones(n, bool))
+    (feature, cut), gain = max(gains.items(), key=lambda item: item[1])
+    assert model.feature[0, 0] == feature
+    assert ((columns[:, feature] > model.threshold[0, 0]) == (columns[:, feature] > cut)).all()
+    assert model.gain[feature] == pytest.approx(gain)
+    right = columns[:, feature] > cut
+    expected = np.where(right, *(-0.1 * slope[m].sum() / (curve[m].sum() + LEAF_PENALTY) for m in (right, ~right)))
+    assert model.probability(rows) == pytest.approx(1 / (1 + np.exp(-expected)))
+
+
+def test_changed_claims_get_new_results(spark, data_root, workdir):
+    """A claims table that changes in place is trained on again."""
+    from claimcast.plans.risk import risk_job_outputs
+    from claimcast.sources.tables import read_claims, table_path
+
+    settings = {"grid": {"max_depth": [3], "learning_rate": [0.1], "subsample": [1.0], "colsample": [1.0]},
+                "trees": 3, "folds": 2}
+    claims = read_claims(spark, os.path.join(data_root, "sf0.001"))
+    claims.write.parquet(table_path(workdir, "warranty_claims"))
+    first = risk_job_outputs(spark, workdir, **settings)
+    assert risk_job_outputs(spark, workdir, **settings) == first
+    more = claims.limit(1).withColumns({"claim_id": F.lit(10**9).cast("long"), "vehicle_id": F.lit(10**9).cast("long")})
+    more.write.mode("append").parquet(table_path(workdir, "warranty_claims"))
+    second = risk_job_outputs(spark, workdir, **settings)
+    assert second != first
+    assert spark.read.parquet(os.path.join(second, "risk")).filter("vehicle_id = 1000000000").count() == 1
