@@ -14,7 +14,7 @@ import pytest
 
 from claimcast.session import build_session
 
-TABLES = ["warranty_claims", "vehicles", "components", "dealers", "claim_sheet_rows"]
+TABLES = ["warranty_claims", "vehicles", "components", "dealers", "claim_sheet_rows", "saved_cost_forecasts"]
 
 
 @pytest.fixture(scope="session")

@@ -148,3 +148,19 @@ def test_changed_claims_get_new_results(spark, data_root, workdir):
     second = risk_job_outputs(spark, workdir, **settings)
     assert second != first
     assert spark.read.parquet(os.path.join(second, "risk")).filter("vehicle_id = 1000000000").count() == 1
+
+
+def test_threshold_table_counts_every_threshold(spark):
+    from claimcast.plans.risk import threshold_table
+
+    rows = [(1, 0.9), (1, 0.29), (0, 0.29), (0, 0.0), (1, 0.57), (0, 1.0)]
+    table = threshold_table(spark.createDataFrame(rows, "label int, risk_score double")).orderBy("threshold_pct").collect()
+    assert [r["threshold_pct"] for r in table] == list(range(1, 100))
+    for r in table:
+        flagged = [label for label, score in rows if score >= r["threshold_pct"] / 100]
+        assert (r["tp"], r["fp"]) == (sum(flagged), len(flagged) - sum(flagged))
+        assert (r["tp"] + r["fn"], r["fp"] + r["tn"]) == (3, 3)
+    best = max(r["f1"] for r in table)
+    assert [r["threshold_pct"] for r in table if r["is_chosen"]] == [min(r["threshold_pct"] for r in table if r["f1"] == best)]
+    empty = threshold_table(spark.createDataFrame([], "label int, risk_score double"))
+    assert empty.count() == 99
