@@ -107,7 +107,13 @@ def _shrinkage(groups: DataFrame, centre: Column) -> float:
 
 
 def classify(
-    docs: DataFrame, labels: DataFrame, site: Column, path: Column, threshold: float = THRESHOLD, corpus: DataFrame | None = None
+    docs: DataFrame,
+    labels: DataFrame,
+    site: Column,
+    path: Column,
+    threshold: float = THRESHOLD,
+    corpus: DataFrame | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``text_score``, ``site_score``, ``quality_score`` and ``good`` to ``docs``.
 
@@ -121,18 +127,23 @@ def classify(
     A null site or path is a group like others, and a null text counts as empty.
     Without labels of both kinds all documents are good, with null scores.  Repeated rows
     are judged alike.  Further columns pass through.  ``corpus`` holds the labelled
-    documents if they are not among ``docs``.
+    documents if they are not among ``docs``.  Without ``keep_text`` the result has no
+    text, and the small scored rows are written out instead of scoring all texts twice.
     """
-    columns = [c for c in docs.columns if c not in ("text_score", "site_score", "quality_score", "good")]
+    left_out = {"text_score", "site_score", "quality_score", "good"} | (set() if keep_text else {"text"})
+    columns = [c for c in docs.columns if c not in left_out]
     model = fit_classifier(corpus if corpus is not None else docs, labels)
     if model is None:
         empty = F.lit(None).cast("double")
         return docs.select(*columns, *[empty.alias(c) for c in ("text_score", "site_score", "quality_score")], F.lit(True).alias("good"))
     keyed = docs.select(F.struct(*columns).alias("_row"), "text", site.alias("_site"), path.alias("_path"))
-    scored = model.transform(_shaped(keyed)).withColumn("text_score", vector_to_array("probability")[1])
-    evidence = scored.select("_site", "_path", "text_score")
+    scored = model.transform(_shaped(keyed)).select(
+        "_row", "_site", "_path", vector_to_array("probability")[1].alias("text_score")
+    )
+    if not keep_text:
+        scored = stored(scored, "quality")
     paths = stored(
-        evidence.groupBy("_site", "_path").agg(
+        scored.groupBy("_site", "_path").agg(
             F.count(F.lit(1)).alias("n"), F.sum("text_score").alias("total"), F.sum(F.col("text_score") * F.col("text_score")).alias("squares")
         ),
         "quality",
@@ -153,8 +164,7 @@ def classify(
     same = F.col("_site").eqNullSafe(F.col("_s")) & F.col("_path").eqNullSafe(F.col("_p"))
     odds = _logit(F.col("text_score")) + _logit(F.col("site_score")) - _logit(F.lit(overall))
     return (
-        scored.select("_row", "_site", "_path", "text_score")
-        .join(paths, same)
+        scored.join(paths, same)
         .select("_row.*", "text_score", "site_score", (1 / (1 + F.exp(-odds))).alias("quality_score"))
         .withColumn("good", F.col("quality_score") >= threshold)
     )
@@ -163,4 +173,4 @@ def classify(
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; its source is the site, the source's language the path."""
     docs = read_table(spark, data_dir, "documents")
-    return classify(docs, read_table(spark, data_dir, "labels"), F.col("source"), F.col("lang")).drop("text")
+    return classify(docs, read_table(spark, data_dir, "labels"), F.col("source"), F.col("lang"), keep_text=False)
