@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.llm.common import WORD, stored
+from claimcast.llm.common import stored
 from claimcast.sources.tables import read_table
 
 # Most labelled documents used for fitting; more are sampled down by a hash of their id.
@@ -19,19 +19,33 @@ WORDS = 300
 # Documents below this probability of being good are rejected.
 THRESHOLD = 0.5
 EDGE = 1e-6
-# Character classes whose share of a text tells prose from junk.
-CLASSES = {"capitals": r"\p{Lu}", "digits": r"\d", "marks": r"[^\p{L}\p{N}\s]", "breaks": r"\n"}
+SHAPE = ["capitals", "digits", "marks", "breaks", "distinct", "length"]
 
 
 def _shaped(docs: DataFrame) -> DataFrame:
-    """Add the shape of the text and its ``words`` to ``docs``; a null text is empty."""
+    """Add the shape of the text and its distinct ``_words`` to ``docs``; a null text is empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
     chars = F.char_length(text) + 1
-    # Removing a class and comparing lengths counts it without building a list.
-    shares = {k: (chars - 1 - F.char_length(F.regexp_replace(text, f"{p}+", ""))) / chars for k, p in CLASSES.items()}
-    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
-    return docs.withColumns({**shares, "length": F.log(chars.cast("double")), "_words": words}).withColumn(
-        "distinct", F.size("_words") / (1 + F.regexp_count(text, F.lit(WORD)))
+
+    def share(col: str, pattern: str) -> Column:
+        # Comparing lengths counts characters without building a list.
+        return F.char_length(F.regexp_replace(F.col(col), pattern, "")) / chars
+
+    # Letters make up most of a text, so the other classes are counted in what is left without them.
+    return (
+        docs.withColumns({"_rest": F.regexp_replace(text, r"\p{L}+", ""), "_all": F.split(F.lower(text), r"[^\p{L}\p{N}]+")})
+        .withColumns(
+            {
+                "capitals": F.char_length(F.regexp_replace(text, r"\P{Lu}+", "")) / chars,
+                "digits": share("_rest", r"\D+"),
+                "marks": share("_rest", r"[\p{N}\s]+"),
+                "breaks": share("_rest", r"[^\n]+"),
+                "length": F.log(chars.cast("double")),
+                "_words": F.array_distinct("_all"),
+            }
+        )
+        .withColumn("distinct", F.size("_words") / F.size("_all"))
+        .drop("_rest", "_all")
     )
 
 
@@ -73,7 +87,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
         return None
     stages = [
         CountVectorizerModel.from_vocabulary(_telling_words(rows), inputCol="_words", outputCol="_found"),
-        VectorAssembler(inputCols=[*CLASSES, "distinct", "length", "_found"], outputCol="features"),
+        VectorAssembler(inputCols=[*SHAPE, "_found"], outputCol="features"),
     ]
     stages[0].setBinary(True)
     features = PipelineModel(stages).transform(rows).select("label", "features")
@@ -137,7 +151,10 @@ def classify(
         empty = F.lit(None).cast("double")
         return docs.select(*columns, *[empty.alias(c) for c in ("text_score", "site_score", "quality_score")], F.lit(True).alias("good"))
     keyed = docs.select(F.struct(*columns).alias("_row"), "text", site.alias("_site"), path.alias("_path"))
-    scored = model.transform(_shaped(keyed)).select(
+    # Only words the classifier knows are handed to it.
+    known = F.array(*[F.lit(w) for w in model.stages[0].vocabulary]).cast("array<string>")
+    shaped = _shaped(keyed).withColumn("_words", F.array_intersect("_words", known))
+    scored = model.transform(shaped).select(
         "_row", "_site", "_path", vector_to_array("probability")[1].alias("text_score")
     )
     if not keep_text:
