@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from claimcast.ml.boosting import BoostedTreesModel
-from claimcast.ml.preprocessing import feature_names
+from claimcast.ml.preprocessing import FEATURES_COL, feature_names
 from claimcast.operators.metrics import exact_auc
 from claimcast.plans.risk import train_risk_model
 
@@ -98,6 +98,42 @@ def test_batch_scoring_reproduces_risk_job_scores(spark, data_root, workdir):
     assert total == pytest.approx(100.0) or total == 0
 
 
+def test_thinned_fits_still_score_every_held_out_claim(spark):
+    """Fold AUCs rest on all claims of the fold, though the fits learn from a part of them."""
+    from pyspark.ml.linalg import Vectors
+
+    from claimcast.ml.boosting import Rows, fit_trees
+    from claimcast.ml.risk import fitting_rows, grid_points, grid_search
+
+    rng = np.random.default_rng(5)
+    n, folds, fit_rows = 900, 3, 200
+    values = rng.normal(size=(n, 2))
+    label = (values[:, 0] + rng.normal(size=n) > 0.5).astype(int)
+    fold = np.arange(n) % folds
+    train = spark.createDataFrame(
+        [(i, int(label[i]), 1.0, int(fold[i]), Vectors.dense(values[i])) for i in range(n)],
+        ["claim_id", "label", "weight", "fold", FEATURES_COL],
+    )
+    points = grid_points({"max_depth": [2], "learning_rate": [0.1, 0.3], "subsample": [0.8], "colsample": [1.0]})
+    got = grid_search(train, points, 2, 2, trees=5, fit_rows=fit_rows)
+
+    kept = np.array(sorted(r["claim_id"] for r in fitting_rows(train, fit_rows).collect()))
+    assert 0 < len(kept) < n / 2
+    no_flags = np.empty((n, 0), dtype=np.int64)
+    for point, mean in zip(points, got, strict=True):
+        aucs = []
+        for f in range(folds):
+            learn, held = kept[fold[kept] != f], fold == f
+            model = fit_trees(
+                Rows(values[learn], no_flags[learn]), 2, label[learn], np.ones(len(learn)),
+                point.max_depth, point.learning_rate, point.subsample, point.colsample, 5, 42,
+            )
+            score = model.probability(Rows(values[held], no_flags[held]))
+            gap = score[label[held] == 1][:, None] - score[label[held] == 0]
+            aucs.append(((gap > 0) + (gap == 0) / 2).mean())
+        assert mean == pytest.approx(np.mean(aucs))
+
+
 def test_trees_match_an_exhaustive_first_split():
     """One stump on few values finds the split that trying every cut by hand finds."""
     from claimcast.ml.boosting import LEAF_PENALTY, Rows, fit_trees
