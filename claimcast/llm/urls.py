@@ -26,18 +26,24 @@ def url_keys(url: Column, depth: int) -> Column:
     return F.when(host == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(domains, paths)))
 
 
+def _normal(pattern: Column) -> Column:
+    """A list pattern as ``url_keys`` writes it: host in lower case, path as it is, no closing slash."""
+    host = F.substring_index(pattern, "/", 1)
+    return F.concat(F.lower(host), F.substr(F.rtrim(pattern, F.lit("/")), F.length(host) + 1))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated list changes into periods: ``pattern``, ``category``, ``since``, ``until``.
 
     ``entries`` has ``pattern``, ``action`` (``add`` or ``remove``), ``category`` and ``listed_on``.
     A pattern is listed from the day of its ``add`` up to the day of the next change;
     ``until`` is null while it still is.  Of several changes on one day an ``add`` counts,
-    with the first category in order.  Rows without pattern or date, or with another
-    action, say nothing.
+    with the first category in order.  Case counts in paths, not in hosts.  Rows without
+    pattern or date, or with another action, say nothing.
     """
     by_day = (
         entries.filter(F.col("pattern").isNotNull() & F.col("listed_on").isNotNull() & F.col("action").isin("add", "remove"))
-        .groupBy(F.rtrim(F.lower("pattern"), F.lit("/")).alias("pattern"), F.col("listed_on").cast("date").alias("since"))
+        .groupBy(_normal(F.col("pattern")).alias("pattern"), F.col("listed_on").cast("date").alias("since"))
         .agg(F.min(F.struct("action", "category")).alias("change"))
     )
     order = Window.partitionBy("pattern").orderBy("since")

@@ -21,7 +21,8 @@ def brute(url, when, log):
     path = [p for p in parts.path.split("/") if p]
     best = None
     for pattern in {p for p, *_ in log if p}:
-        name, *rest = pattern.lower().rstrip("/").split("/")
+        name, *rest = pattern.rstrip("/").split("/")
+        name = name.lower()
         covers = host == name and path[: len(rest)] == rest if rest else host == name or host.endswith("." + name)
         past = [(d, a == "add", c) for p, a, c, d in log if p == pattern and d and d <= when.date()]
         if covers and past:
@@ -35,11 +36,11 @@ def brute(url, when, log):
 def test_matches_replaying_the_list(spark):
     rng = random.Random(8)
     hosts = ["a.example.com", "b.a.example.com", "example.com", "other.org", "xexample.com"]
-    urls = [f"http{rng.choice(['', 's'])}://{rng.choice(hosts)}{rng.choice(['', '/', '/x', '/x/y?z=/q', '/x/y/z#f', '/xy', ':80/x'])}" for _ in range(300)]
+    urls = [f"http{rng.choice(['', 's'])}://{rng.choice(hosts)}{rng.choice(['', '/', '/x', '/X', '/X/y', '/x/Y', '/x/y?z=/q', '/x/y/z#f', '/xy', ':80/x'])}" for _ in range(300)]
     urls += [None, "", "no url", "http://", "http://user@Other.ORG./x", "http://a.example.com" + "/x" * 5000]
     captures = [(i, u, START + dt.timedelta(days=rng.randrange(40)), "own") for i, u in enumerate(urls)]
     captures += [(999, "http://other.org/x", None, "own"), captures[0]]
-    patterns = ["example.com", "a.example.com", "other.org/x", "a.example.com/x/y", "b.a.example.com"]
+    patterns = ["example.com", "a.example.com", "other.org/x", "a.example.com/x/y", "b.a.example.com", "example.com/X", "other.org/x/Y"]
     log = [(rng.choice(patterns), rng.choice(["add", "add", "remove"]), rng.choice(["spam", "adult"]), (START + dt.timedelta(days=rng.randrange(40))).date()) for _ in range(40)]
     log += [(None, "add", "spam", START.date()), ("other.org", "add", "spam", None), ("other.org", None, "spam", START.date())]
     got = filter_urls(spark.createDataFrame(captures, CAPTURES), spark.createDataFrame(log, ENTRIES)).collect()
@@ -49,6 +50,14 @@ def test_matches_replaying_the_list(spark):
         assert (r.blocked, r.pattern, r.category) == (expected is not None, *(expected or (None, None)))
 
 
+def test_case_counts_in_paths_only(spark):
+    urls = ["http://example.com/Spam/x", "http://EXAMPLE.com/Spam", "http://example.com/spam/x", "http://example.com/"]
+    captures = spark.createDataFrame([(i, u, START, None) for i, u in enumerate(urls)], CAPTURES)
+    log = spark.createDataFrame([("Example.COM/Spam/", "add", "spam", START.date())], ENTRIES)
+    got = sorted(filter_urls(captures, log).collect())
+    assert [r.pattern for r in got] == ["example.com/Spam", "example.com/Spam", None, None]
+
+
 def test_empty_tables(spark):
     none, some = spark.createDataFrame([], ENTRIES), spark.createDataFrame([(1, "http://a.b/", START, None)], CAPTURES)
     assert [r.blocked for r in filter_urls(some, none).collect()] == [False]
