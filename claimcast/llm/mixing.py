@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimcast.llm.common import WORD, stored
+from claimcast.operators.ordered import global_row_number
 from claimcast.sources.tables import read_table
 
 REPEATS = 3
-# Most membership patterns and sources whose totals are planned together.
+# Most membership patterns that are routed together where sources overlap, or broadcast.
 MAX_PATTERNS = 100_000
 # Documents of a pattern are cut off in seeded order, first to 1/4096 of them, then
 # to 1/4096 of that.
@@ -94,6 +95,62 @@ def cheapest_flow(
     return given
 
 
+def _separate_plan(totals: DataFrame, repeats: int) -> DataFrame:
+    """The plan for any number of sources that share no document: each gives its rounded target.
+
+    Targets are those of ``targets``: the words for a unit of weight rise until no
+    further source is full.  Each step is one sum over all sources.
+    """
+    order = [F.size("pattern") == 0, F.get("pattern", F.lit(0)).asc_nulls_last()]
+    sources = stored(
+        global_row_number(totals, order, "place").select(
+            "pattern",
+            F.when(F.size("pattern") > 0, F.col("size")).otherwise(0).alias("size"),
+            ((F.col("place") - 1) % 3 + 1).alias("weight"),
+        ),
+        "mixing-sources",
+    )
+    ceiling, unit = F.col("size") * repeats, 0.0
+    while True:
+        full = F.lit(unit) * F.col("weight") > ceiling
+        left, weight = sources.filter("size > 0").agg(
+            F.sum(F.col("size") - F.when(full, ceiling).otherwise(0)), F.sum(F.when(~full, F.col("weight")))
+        ).first()
+        if not weight or left / weight <= unit:
+            break
+        unit = left / weight
+    goal = F.when(F.col("size") == 0, 0.0).when(full, ceiling.cast("double")).otherwise(F.lit(unit) * F.col("weight"))
+    return sources.withColumn("goal", goal).withColumn("given", F.rint("goal").cast("long")).select(
+        "pattern",
+        "given",
+        F.expr("if(size > 0, given div size, 0)").alias("passes"),
+        F.expr("if(size > 0, given % size, 0)").alias("rest"),
+        F.slice(F.array("goal"), 1, F.size("pattern")).alias("targets"),
+        F.slice(F.array("size"), 1, F.size("pattern")).alias("source_sizes"),
+    )
+
+
+def _routed_plan(totals: DataFrame, count: int, repeats: int) -> DataFrame:
+    """The plan for overlapping sources, worked out from the totals of all patterns."""
+    if count > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} combinations of overlapping sources; name fewer sources")
+    rows = sorted(totals.collect(), key=lambda r: [(s is None, s or "") for s in r["pattern"]])
+    names = sorted({s for r in rows for s in r["pattern"]}, key=lambda s: (s is None, s or ""))
+    place = {s: i for i, s in enumerate(names)}
+    members = [[place[s] for s in r["pattern"]] for r in rows]
+    held = [sum(r["size"] for r, m in zip(rows, members) if i in m) for i in range(len(names))]
+    goal = targets(held, [1 + i % 3 for i in range(len(names))], repeats)
+    given = cheapest_flow([r["size"] for r in rows], members, [round(g) for g in goal], repeats)
+    plan = [
+        (r["pattern"], g, g // r["size"] if r["size"] else 0, g % r["size"] if r["size"] else 0, [goal[i] for i in m], [held[i] for i in m])
+        for r, g, m in zip(rows, given, members)
+    ]
+    return totals.sparkSession.createDataFrame(
+        plan,
+        "pattern array<string>, given long, passes long, rest long, targets array<double>, source_sizes array<long>",
+    )
+
+
 def _cut_bins(rows: DataFrame, want: Column, bin_: Column) -> DataFrame:
     """Per pattern: the bin in which the sizes of all bins up to it reach ``want``.
 
@@ -121,15 +178,15 @@ def mix(docs: DataFrame, sources: Column, repeats: int = REPEATS, seed: int = 17
 
     Returns one row per input row: ``doc_id``, ``size`` in words, ``pattern`` (its
     distinct sources in order), ``given`` (words taken from its pattern) and ``taken``
-    (its words times the passes that include it).  Totals per membership pattern are
-    routed by ``cheapest_flow``.  Every document of a pattern is taken for the full
+    (its words times the passes that include it).  Where no document has several sources,
+    each source gives its rounded target; else the totals per membership pattern are
+    routed by ``cheapest_flow``, for at most MAX_PATTERNS patterns.  Every document of a pattern is taken for the full
     passes and a seeded selection once more, cut off where it comes nearest.
 
     A null text has size zero.  Null ids and repeated rows count like others; rows
     equal in id and text are taken alike.  Without sources a document is not taken.
     An empty table gives an empty result.  Further columns are ignored.
     """
-    spark = docs.sparkSession
     rows = stored(
         docs.select(
             "doc_id",
@@ -139,37 +196,21 @@ def mix(docs: DataFrame, sources: Column, repeats: int = REPEATS, seed: int = 17
         ),
         "mixing",
     )
-    totals = rows.groupBy("pattern").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
-    if len(totals) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources; name fewer sources")
-    totals.sort(key=lambda r: [(s is None, s or "") for s in r["pattern"]])
-    names = sorted({s for r in totals for s in r["pattern"]}, key=lambda s: (s is None, s or ""))
-    place = {s: i for i, s in enumerate(names)}
-    members = [[place[s] for s in r["pattern"]] for r in totals]
-    held = [sum(r["size"] for r, m in zip(totals, members) if i in m) for i in range(len(names))]
-    goal = targets(held, [1 + i % 3 for i in range(len(names))], repeats)
-    given = cheapest_flow([r["size"] for r in totals], members, [round(g) for g in goal], repeats)
-    plan = [
-        (r["pattern"], g, g // r["size"] if r["size"] else 0, g % r["size"] if r["size"] else 0, [goal[i] for i in m], [held[i] for i in m])
-        for r, g, m in zip(totals, given, members)
-    ]
-    # One row per pattern, of which there are at most MAX_PATTERNS.
-    plan = F.broadcast(
-        spark.createDataFrame(
-            plan,
-            "pattern array<string>, given long, passes long, rest long, targets array<double>, source_sizes array<long>",
-        )
-    )
-    rows = rows.join(plan, "pattern")
+    totals = stored(rows.groupBy("pattern").agg(F.sum("size").alias("size")), "mixing-totals")
+    count, most = totals.agg(F.count("*"), F.max(F.size("pattern"))).first()
+    # Tables with a row per pattern are broadcast while they are small.
+    per_pattern = F.broadcast if count <= MAX_PATTERNS else lambda table: table
+    plan = _separate_plan(totals, repeats) if (most or 0) <= 1 else _routed_plan(totals, count, repeats)
+    rows = rows.join(per_pattern(plan), "pattern")
     coarse, fine = F.shiftrightunsigned("draw", 52), F.shiftrightunsigned("draw", 40).bitwiseAND(BINS - 1)
     first = _cut_bins(rows.filter("rest > 0"), F.col("rest"), coarse)
     first = first.select("pattern", F.col("bin").alias("coarse"), F.col("before").alias("spent"))
-    inside = rows.join(F.broadcast(first), "pattern").filter(coarse == F.col("coarse"))
+    inside = rows.join(per_pattern(first), "pattern").filter(coarse == F.col("coarse"))
     second = _cut_bins(inside, F.col("rest") - F.col("spent"), fine).select(
         "pattern", F.col("bin").alias("fine"), F.col("before").alias("below"), F.col("size").alias("last")
     )
     cuts = first.join(second, "pattern")
-    rows = rows.join(F.broadcast(cuts), "pattern", "left")
+    rows = rows.join(per_pattern(cuts), "pattern", "left")
     # The last bin counts if the sum is nearer to the target with it.
     over = F.col("spent") + F.col("below") + F.col("last") - F.col("rest")
     short = F.col("rest") - F.col("spent") - F.col("below")

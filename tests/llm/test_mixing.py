@@ -69,6 +69,18 @@ def test_sources_come_near_their_targets(make_docs, rows):
     assert {r[0]: r[1] for r in words} == {k: v for k, v in taken.items() if k != "d"}
 
 
+def test_any_number_of_separate_sources(make_docs, monkeypatch):
+    """More sources than are routed together get the same targets."""
+    monkeypatch.setattr("claimcast.llm.mixing.MAX_PATTERNS", 5)
+    sizes = [1, 1, 2, 900, 3, 40, 0, 7, 300, 5, 60, 2]
+    docs = make_docs([(i, "w " * n, f"s{i:02}") for i, n in enumerate(sizes)])
+    got = sorted(mix(docs, F.array("source")).collect())
+    goal = targets(sizes, [1 + i % 3 for i in range(len(sizes))])
+    assert [r.targets for r in got] == [[g] for g in goal]
+    assert [r.given for r in got] == [round(g) for g in goal]
+    assert [r.source_sizes for r in got] == [[n] for n in sizes]
+
+
 def test_overlapping_sources_and_empty_table(spark, make_docs):
     docs = make_docs([(i, "one two", s) for i, s in enumerate(["a", "b", "a b", "a b", ""])])
     got = mix(docs, F.filter(F.split("source", " "), lambda s: s != "")).collect()
