@@ -71,58 +71,77 @@ def _frequency(n: Column, total: Column, terms: Column) -> Column:
     return F.call_function("div", parts, F.nullif((total + SMOOTHING * terms).cast("decimal(28,0)"), F.lit(0))) + 1
 
 
+class TermTree:
+    """One branch of the tree, and the corrections of all nodes that were left behind."""
+
+    def __init__(self) -> None:
+        self.place = self.p = self.base = np.empty(0, np.int64)
+        self.terms: list[int] = []
+        self.sums: dict[int, np.ndarray] = {}
+        self.size = 0
+
+    def add(self, place: np.ndarray, p: np.ndarray, base: np.ndarray, terms: int) -> None:
+        """Go on to the next path in order, which ``terms`` terms have."""
+        common = min(len(place), len(self.place))
+        differs = (place[:common] != self.place[:common]) | (p[:common] != self.p[:common])
+        same = int(differs.argmax()) if differs.any() else common
+        self.leave(same)
+        self.place, self.p, self.base = place, p, base
+        self.terms += [0] * (len(place) - same)
+        self.terms[-1] += terms
+
+    def leave(self, depth: int) -> None:
+        """Take the nodes below ``depth`` off the branch, correcting each against those above it.
+
+        A term that both sources have lessens their distance by twice what the ranges
+        from a missing term's frequency to the term's own have in common.
+        """
+        while len(self.terms) > depth:
+            terms, last = self.terms.pop(), len(self.terms)
+            if last:
+                self.terms[-1] += terms
+                both = np.minimum(self.p[last], self.p[:last]) - np.maximum(self.base[last], self.base[:last])
+                place = int(self.place[last])
+                if place not in self.sums:
+                    self.sums[place] = np.zeros(place, np.int64)
+                    self.size += place
+                self.sums[place][self.place[:last]] -= 2 * terms * np.maximum(both, 0)
+
+
 def _shared_corrections(paths: DataFrame) -> DataFrame:
     """Sum over all terms of what two sources' distance changes by because both have it.
 
-    ``paths`` holds ``lang``, ``path`` (sources in order, each with its frequency ``p`` and
-    that of a missing term, ``base``) and ``terms``, the number of terms with that path.  They are
-    sorted, so the tree is walked depth first with one branch in memory, and a node is
-    complete when the next path leaves it.  A node cut in two by a task's border is corrected in
-    both, each for its own terms.
+    ``paths`` holds ``lang``, ``path`` (the numbers of its sources in order, each with its
+    frequency ``p`` and that of a missing term, ``base``) and ``terms``, the number of terms with that
+    path.  They are sorted, so the tree is walked depth first with one branch in memory,
+    and a node is complete when the next path leaves it.  A node cut in two by a task's
+    border is corrected in both, each for its own terms.
     """
 
-    def corrections(lang: str | None, branch: list[list]) -> Iterator[tuple]:
-        """Take the last node off ``branch`` and compare it with those above it."""
-        source, p, base, terms = branch.pop()
-        if branch:
-            branch[-1][3] += terms
-            p2, base2 = np.array([node[1:3] for node in branch], np.int64).T
-            change = abs(p - p2) - abs(p - base2) - abs(base - p2) + abs(base - base2)
-            for node, value in zip(branch, (change * terms).tolist()):
-                yield (lang, node[0], source), value
+    def corrections(lang: str | None, tree: TermTree) -> pa.RecordBatch:
+        tree.leave(0)
+        found = [(place, other, row[other]) for place, row in tree.sums.items() for other in np.flatnonzero(row)]
+        columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), *columns], names=["lang", "place", "other", "value"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: Counter = Counter()
-        lang, branch = None, []
-
-        def leave(depth: int) -> None:
-            while len(branch) > depth:
-                for pair, value in corrections(lang, branch):
-                    sums[pair] += value
-
+        lang, tree = None, TermTree()
         for batch in batches:
-            for of, path, terms in zip(*(c.to_pylist() for c in batch.columns)):
-                nodes = [[node["source"], node["p"], node["base"], 0] for node in path]
-                same = 0
-                while of == lang and same < min(len(nodes), len(branch)) and branch[same][:2] == nodes[same][:2]:
-                    same += 1
-                leave(same)
-                lang = of
-                branch += nodes[same:]
-                branch[-1][3] += terms
-                if len(sums) > MEMORY:
-                    yield batch_of(sums)
-                    sums.clear()
-        leave(0)
-        yield batch_of(sums)
-
-    def batch_of(sums: Counter) -> pa.RecordBatch:
-        columns = zip(*((*pair, value) for pair, value in sums.items())) if sums else [[]] * 4
-        types = [pa.string(), pa.string(), pa.string(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "source", "other", "value"])
-
-    ordered = paths.repartitionByRange(num_buckets(paths.sparkSession), "lang", "path").sortWithinPartitions("lang", "path")
-    return ordered.select("lang", "path", "terms").mapInArrow(run, "lang string, source string, other string, value long")
+            paths = batch.column(1)
+            ends = paths.offsets.to_numpy()
+            place, p, base = (paths.values.field(f).to_numpy() for f in ("place", "p", "base"))
+            for i, (of, terms) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
+                if of != lang or tree.size > MEMORY:
+                    yield corrections(lang, tree)
+                    lang, tree = of, TermTree()
+                part = slice(ends[i], ends[i + 1])
+                tree.add(place[part], p[part], base[part], terms)
+        yield corrections(lang, tree)
+
+    # The start of a path and a hash split them evenly without long paths among the sampled bounds.
+    bounds = ["lang", F.slice("path", 1, 3), F.xxhash64("path")]
+    ordered = paths.repartitionByRange(num_buckets(paths.sparkSession), *bounds).sortWithinPartitions("lang", "path")
+    return ordered.select("lang", "path", "terms").mapInArrow(run, "lang string, place long, other long, value long")
 
 
 def _one_sided(cells: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -174,24 +193,27 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     groups = stored(
         docs.select(*names).distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
         .na.fill(0, ["total", "lang_total", "vocabulary"])
-        .withColumn("base", F.coalesce(_frequency(F.lit(0), F.col("total"), F.col("vocabulary")), F.lit(0))),
+        .withColumn("base", F.coalesce(_frequency(F.lit(0), F.col("total"), F.col("vocabulary")), F.lit(0)))
+        # Small sources come first: their counts are low and alike, so paths share more nodes.
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("total", "source")).cast("long")),
         "divergence",
     )
     cells = stored(
         kept.join(groups, ["lang", "source"]).select(
-            "lang", "source", "term", "base",
+            "lang", "source", "term", "base", "place",
             _frequency(F.col("n"), F.col("total"), F.col("vocabulary")).alias("p"),
             _frequency(F.col("lang_n"), F.col("lang_total"), F.col("vocabulary")).alias("q"),
-            "total",
         ),
         "divergence",
     )
 
-    # Small sources come first: their counts are low and alike, so paths share more nodes.
-    step = F.struct("total", "source", "p", "base")
-    paths = cells.groupBy("lang", "term").agg(F.sort_array(F.collect_list(step)).alias("path"))
+    paths = cells.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("place", "p", "base"))).alias("path"))
     paths = stored(paths.groupBy("lang", "path").agg(F.count("*").alias("terms")), "divergence")
-    shared = _shared_corrections(paths)
+    shared = _shared_corrections(paths).withColumnRenamed("other", "second")
+    for number, name in ("place", "source"), ("second", "other"):
+        named = groups.select("lang", F.col("place").alias(number), F.col("source").alias(name))
+        shared = shared.join(named, ["lang", number])
+    shared = shared.select("lang", "source", "other", "value")
     other = groups.select("lang", F.col("source").alias("other"), F.col("base").alias("other_base"))
     pairs = groups.join(other, "lang").filter("source != other").select("lang", "source", "other", "base", "other_base", "vocabulary")
     single = _one_sided(cells, pairs)
