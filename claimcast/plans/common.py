@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimcast.functions.cleaning import scrub_nonfinite
 from claimcast.functions.features import add_derived_features
 from claimcast.operators.current import current_claims
 from claimcast.operators.labels import add_claim_labels
@@ -42,9 +43,11 @@ def training_rows(current: DataFrame, horizon_months: int = 3) -> DataFrame:
     """Enriched, labelled current claims with a vehicle and a claim date.
 
     Labels are computed over all current claims before the rows without a
-    vehicle or date are dropped, so those rows still end earlier gaps.
+    vehicle or date are dropped, so those rows still end earlier gaps.  NaN and infinite
+    values become null in every column.
     """
     labelled = add_claim_labels(add_derived_features(current), horizon_months)
+    labelled = scrub_nonfinite(labelled, [f.name for f in labelled.schema if f.dataType.typeName() in ("double", "float")])
     return labelled.dropna(subset=["claim_date", "vehicle_id"])
 
 

@@ -117,7 +117,7 @@ REPORT_LABEL_FORMATTING_SQL = f"""
 {_VARIANT_SERIES_SQL},
 t AS (SELECT *, sum(cost) OVER (PARTITION BY model_variant) AS total FROM m)
 SELECT model_variant, month, strftime(month, '%B %Y') AS month_label,
-  coalesce('₹' || format('{{:,}}', round_even(round(cost, 2), 0)::BIGINT), 'N/A') AS cost_label,
+  coalesce('₹' || format('{{:,}}', round_even(round(cost, 6), 0)::BIGINT), 'N/A') AS cost_label,
   CASE WHEN total = 0 OR cost IS NULL THEN 'N/A' ELSE printf('%.2f', 100.0 * cost / total) || '%' END
     AS share_label
 FROM t

@@ -268,3 +268,21 @@ def test_last_window_score(spark):
     assert got["A"]["rmse"] == pytest.approx(39.449335, abs=1e-6)
     assert got["A"]["mape"] == pytest.approx(17.5)
     assert got["B"]["rmse"] is None
+
+
+def test_rupees_are_rounded_once(spark):
+    from claimcast.functions.formatting import rupee_label
+
+    amounts = [2.503, 189453.497, 2.5, 3.5, -0.4, None]
+    rows = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "i int, amount double").orderBy("i")
+    labels = [r[0] for r in rows.select(rupee_label(F.col("amount"))).collect()]
+    assert labels == ["₹3", "₹189,453", "₹2", "₹4", "₹-0", "N/A"]
+
+
+def test_training_rows_have_no_nonfinite_values(spark, odd_dir):
+    from claimcast.plans.common import load_training_rows
+
+    rows = load_training_rows(spark, odd_dir)
+    numbers = [f.name for f in rows.schema if f.dataType.typeName() == "double"]
+    found = rows.select(*[F.count_if(F.isnan(c) | (F.abs(c) == float("inf"))).alias(c) for c in numbers]).first()
+    assert len(numbers) > 13 and not any(found)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,8 +69,6 @@ def test_running_totals_and_auc(spark, buckets):
 
 
 def test_exact_quantiles_match_linear_rule(spark):
-    import numpy as np
-
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "id long, g long, v long, label int")
     got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "v", [0.01, 0.5, 0.99], ["g"]).collect()}
@@ -85,3 +84,22 @@ def test_running_totals_keep_null_groups(spark):
     df = spark.createDataFrame([(None, i, 1) for i in range(6)] + [("a", i, 1) for i in range(3)], "g string, i int, n int")
     got = sorted((r.g or "", r.i, r.n_before) for r in running_totals(df, ["g"], ["i"], ["n"], buckets=3).collect())
     assert got == [("", i, i) for i in range(6)] + [("a", i, i) for i in range(3)]
+
+
+def test_quantiles_from_narrow_brackets(spark, monkeypatch):
+    """Groups larger than the sketch's accuracy, with ties, nulls and a null group."""
+    monkeypatch.setattr("claimcast.operators.quantiles.ACCURACY", 100)
+    monkeypatch.setattr("claimcast.operators.quantiles.REACH", 0.03)
+    rng = np.random.default_rng(7)
+    groups = {
+        "spread": rng.normal(size=6000),
+        "tied": np.where(rng.random(5000) < 0.6, 0.0, rng.integers(-5, 50, 5000)),
+        None: rng.exponential(size=3000) * 1e9,
+        "small": np.array([3.0, 1.0]),
+    }
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("spread", None), ("none", None)]
+    probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
+    got = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "v", probs, ["g"]).collect()
+    assert len(got) == len(probs) * len(groups)
+    for r in got:
+        assert r["quantile"] == pytest.approx(np.quantile(groups[r["g"]], r["p"]), rel=1e-12)
