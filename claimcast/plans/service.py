@@ -189,3 +189,59 @@ SELECT d.dealer_id, d.repairs, max(n_open) AS peak_open, arg_max(x, (n_open, -(x
   any_value(service_capacity_score) AS service_capacity_score
 FROM d JOIN o USING (dealer_id) LEFT JOIN dealers USING (dealer_id) GROUP BY d.dealer_id, d.repairs
 """
+
+
+def overlapping_pairs(repairs: DataFrame) -> DataFrame:
+    """Pairs of repairs of one vehicle at different dealers that have a day in common.
+
+    ``repairs`` has ``claim_id``, ``vehicle_id``, ``dealer_id``, ``start`` (day number) and ``length`` in
+    days.  The later repair of a pair starts within the earlier one.  A repair is filed under the one
+    or two bins of days it touches, as wide as it is long or up to twice that, and start days are
+    looked up in bins of every width in use.  So a vehicle with very many claims isn't compared
+    pair by pair, and a very long repair needs no more bins than a short one.
+    """
+    width = F.ceil(F.log2("length")).cast("int")
+    repairs = repairs.withColumn("width", width)
+    # At most one width for each power of two.
+    widths = sorted(r[0] for r in repairs.select("width").distinct().collect())
+    last = F.col("start") + F.col("length") - 1
+    bins = F.array_distinct(F.array(F.call_function("shiftright", "start", "width"), F.call_function("shiftright", last, F.col("width"))))
+    names = ["claim_id", "dealer_id", "start", "length"]
+    first = repairs.select("vehicle_id", "width", F.explode(bins).alias("bin"), *names)
+    asked = F.explode(F.array(*[F.lit(w) for w in widths]).cast("array<int>")).alias("width")
+    second = repairs.select("vehicle_id", asked, *[F.col(c).alias(f"other_{c}") for c in names]).withColumn(
+        "bin", F.call_function("shiftright", "other_start", "width")
+    )
+    in_order = F.struct("start", "claim_id") < F.struct(F.col("other_start").alias("start"), F.col("other_claim_id").alias("claim_id"))
+    inside = F.col("other_start") < F.col("start") + F.col("length")
+    pairs = first.join(second, ["vehicle_id", "width", "bin"]).filter(in_order & inside & (F.col("dealer_id") != F.col("other_dealer_id")))
+    end = F.least(F.col("start") + F.col("length"), F.col("other_start") + F.col("other_length"))
+    return pairs.select(
+        "claim_id", "other_claim_id", "vehicle_id", "dealer_id", "other_dealer_id",
+        F.date_from_unix_date(F.col("other_start").cast("int")).alias("overlap_start"),
+        (end - F.col("other_start")).alias("overlap_days"),
+    )
+
+
+def overlapping_dealer_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs of one vehicle that two dealers claim for the same days."""
+    days = finite("repair_duration_days")
+    repairs = load_current_claims(spark, data_dir).dropna(subset=["vehicle_id", "claim_date"]).filter(days >= 0)
+    return overlapping_pairs(repairs.select(
+        "claim_id", "vehicle_id", "dealer_id",
+        F.unix_date(F.to_date("claim_date")).cast("long").alias("start"),
+        F.greatest(F.lit(1), F.ceil(days)).cast("long").alias("length"),
+    ))
+
+
+OVERLAPPING_DEALER_REPAIRS_SQL = f"""
+WITH {CURRENT_CLAIMS_SQL},
+r AS (SELECT claim_id, vehicle_id, dealer_id, claim_date::DATE AS s,
+        claim_date::DATE + greatest(1, ceil(repair_duration_days))::INT AS e
+      FROM cur WHERE vehicle_id IS NOT NULL AND claim_date IS NOT NULL
+        AND isfinite(repair_duration_days) AND repair_duration_days >= 0)
+SELECT a.claim_id, b.claim_id AS other_claim_id, a.vehicle_id, a.dealer_id, b.dealer_id AS other_dealer_id,
+  b.s AS overlap_start, date_diff('day', b.s, least(a.e, b.e)) AS overlap_days
+FROM r a JOIN r b ON a.vehicle_id = b.vehicle_id AND a.dealer_id <> b.dealer_id
+  AND (a.s, a.claim_id) < (b.s, b.claim_id) AND b.s < a.e
+"""

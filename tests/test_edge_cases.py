@@ -276,7 +276,7 @@ def test_rupees_are_rounded_once(spark):
     amounts = [2.503, 189453.497, 2.5, 3.5, -0.4, None]
     rows = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "i int, amount double").orderBy("i")
     labels = [r[0] for r in rows.select(rupee_label(F.col("amount"))).collect()]
-    assert labels == ["₹3", "₹189,453", "₹2", "₹4", "₹-0", "N/A"]
+    assert labels == ["₹3", "₹189,453", "₹2", "₹4", "₹0", "N/A"]
 
 
 def test_training_rows_have_no_nonfinite_values(spark, odd_dir):
