@@ -18,13 +18,17 @@ in the same way, first in blocks of sixteen windows and then, in blocks that agr
 part, window by window.
 
 The arrays are in order of fingerprints, not of the alphabet; equal strings are
-neighbours either way.  Anchor and region fingerprints (128 bits) must both agree.
+neighbours either way.  The hashes that pick anchors are quick and can be fooled by
+texts made to collide, so equality rests on a keyed digest of a region's bytes whose key is
+drawn anew for every run.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +71,16 @@ def _hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return (sums[end] - sums[start]) * _powers(2 * BLOCK)[2][start]
 
 
-def _regions(data: np.ndarray, ends: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, ...]:
+def _digests(data: np.ndarray, start: np.ndarray, end: np.ndarray, secret: bytes) -> np.ndarray:
+    """Keyed digest of the bytes of each string."""
+    view = memoryview(np.ascontiguousarray(data))
+    found = (blake2b(view[a:b], digest_size=8, key=secret).digest() for a, b in zip(start.tolist(), end.tolist()))
+    return np.frombuffer(b"".join(found), np.int64)
+
+
+def _regions(data: np.ndarray, ends: np.ndarray, length: int, seed: int, secret: bytes) -> tuple[np.ndarray, ...]:
     """Regions of a block: first window start, distance to the anchor, number of windows,
-    anchor hash, region hash.
+    anchor hash, region digest.
 
     ``ends`` gives, for each window start, the end of its document; windows that
     would cross it are left out.
@@ -94,7 +105,7 @@ def _regions(data: np.ndarray, ends: np.ndarray, length: int, seed: int) -> tupl
     # A region lasts until the next one starts or its document has no more windows.
     until = np.minimum(np.append(first[1:], starts), ends[first] - length + 1)
     back = anchor[first] - first
-    return first, back, until - first, seeds[anchor[first]], _hashes(sums, first, until + length - 1)
+    return first, back, until - first, seeds[anchor[first]], _digests(data, first, until + length - 1, secret)
 
 
 def _place(start: np.ndarray, back: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -166,7 +177,7 @@ def _local_copies(rows: np.ndarray) -> pa.RecordBatch:
     return _batch(np.concatenate([found, *kept], axis=1), flags)
 
 
-def _sampled(docs: DataFrame, length: int, seed: int) -> DataFrame:
+def _sampled(docs: DataFrame, length: int, seed: int, secret: bytes) -> DataFrame:
     """The regions of all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,16 +192,16 @@ def _sampled(docs: DataFrame, length: int, seed: int) -> DataFrame:
                 doc = np.searchsorted(offsets, np.arange(low, high), side="right") - 1
                 block = data[low : min(high + length - 1, len(data))]
                 block = np.pad(block, (0, high - low + length - 1 - len(block)))
-                first, back, span, key, whole = _regions(block, offsets[doc + 1] - low, length, seed)
+                first, back, span, key, whole = _regions(block, offsets[doc + 1] - low, length, seed, secret)
                 if len(first):
                     owner = doc[first]
                     at = _place(first + low - offsets[owner], back, span)
-                    yield _local_copies(np.stack([key.view(np.int64), whole.view(np.int64), ids[owner], at]))
+                    yield _local_copies(np.stack([key.view(np.int64), whole, ids[owner], at]))
 
     return docs.mapInArrow(run, REGION)
 
 
-def _refined(flagged: DataFrame, length: int, width: int) -> DataFrame:
+def _refined(flagged: DataFrame, length: int, width: int, secret: bytes) -> DataFrame:
     """Split the regions listed in column ``regions`` of each document into blocks of up
     to ``width`` windows.
 
@@ -212,7 +223,8 @@ def _refined(flagged: DataFrame, length: int, width: int) -> DataFrame:
                         continue
                     size = span + length - 1
                     base = np.cumsum(size) - size
-                    sums = _sums(data[np.repeat(start - base, size) + np.arange(size.sum())])
+                    held = data[np.repeat(start - base, size) + np.arange(size.sum())]
+                    sums = _sums(held)
                     region = np.repeat(np.arange(len(span)), span)
                     step = np.arange(len(region)) - (np.cumsum(span) - span)[region]
                     block = (back[region] - step) // width
@@ -220,14 +232,14 @@ def _refined(flagged: DataFrame, length: int, width: int) -> DataFrame:
                     windows = np.diff(np.append(new, len(region)))
                     region, step, block = region[new], step[new], block[new]
                     first = base[region] + step
-                    whole = _hashes(sums, first, first + windows - 1 + length)
+                    whole = _digests(held, first, first + windows - 1 + length, secret)
                     if width > 1:
                         core = base[region] + back[region] - width * block
                         shared = _hashes(sums, core, core + length - width + 1).view(np.int64)
                     else:
                         shared = key[region]
                     place = _place(start[region] + step, back[region] - step, windows)
-                    yield _local_copies(np.stack([shared, whole.view(np.int64), np.full(len(new), doc.as_py()), place]))
+                    yield _local_copies(np.stack([shared, whole, np.full(len(new), doc.as_py()), place]))
 
     return flagged.mapInArrow(run, REGION)
 
@@ -293,19 +305,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     if not 20 <= length < 1 << BITS:
         raise ValueError(f"length must lie between 20 and {(1 << BITS) - 1} bytes")
     ship_package(docs.sparkSession)
+    secret = os.urandom(16)
     unknown = F.lit(-(1 << 63)).cast("long")
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), unknown).alias("doc"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     )
-    regions = stored(_copies(_sampled(texts, length, max(8, length // 5)), F.col("key")), "passages")
+    regions = stored(_copies(_sampled(texts, length, max(8, length // 5), secret), F.col("key")), "passages")
 
     def unclear(rows: DataFrame) -> DataFrame:
         listed = rows.filter("not found").groupBy("doc").agg(F.collect_list(F.struct("key", "at")).alias("regions"))
         return texts.join(listed, "doc").select("doc", "text", "regions")
 
-    blocks = _copies(_refined(unclear(regions), length, min(BLOCK_WINDOWS, length // 5)), F.col("key"))
-    windows = _copies(_refined(unclear(blocks), length, 1), F.xxhash64("key", "whole"))
+    blocks = _copies(_refined(unclear(regions), length, min(BLOCK_WINDOWS, length // 5), secret), F.col("key"))
+    windows = _copies(_refined(unclear(blocks), length, 1, secret), F.xxhash64("key", "whole"))
     copies = regions.unionByName(blocks).unionByName(windows).filter("found")
     by_doc = copies.groupBy("doc").agg(F.collect_set("at").alias("copies"))
     return _cut(texts.join(by_doc, "doc", "left").select("doc", "text", "copies"), length).select(

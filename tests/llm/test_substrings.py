@@ -50,3 +50,25 @@ def test_null_and_repeated_ids(make_docs):
     got = remove_repeated_passages(make_docs([(1, text), (1, text), (None, text)])).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in got) == [(0, len(text)), (1, 0), (1, 0)]
     assert remove_repeated_passages(make_docs([])).count() == 0
+
+
+def test_texts_made_to_collide_stay_whole(make_docs):
+    """Made up: two texts whose polynomial hashes agree but which share their last 36 bytes only."""
+    texts = [
+        "cbcyvgjugytriyb glrlhlinffjpgteyszizlkfsznlesvwzmut bpomedypigwxatryntcsjzxxujiccrxthcllybepvgwfhyns",
+        "dyiczx  jlbwudjccrptzdfq yjyjwwgqoepggbqspqnarowohoyvgfsgfyxt reatryntcsjzxxujiccrxthcllybepvgwfhyns",
+    ]
+    got = remove_repeated_passages(make_docs(list(enumerate(texts, 1)))).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == dict(enumerate(texts, 1))
+
+
+def test_text_longer_than_a_block(make_docs):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(4000)]
+    text = " ".join(rng.choices(words, k=110_000))
+    text += text[300_000:300_150] + "end" + text[520_000:528_600]
+    rows = [(1, text), (2, text[100:700])]
+    expected = brute(rows, 100)
+    for r in remove_repeated_passages(make_docs(rows)).collect():
+        removed = sum(s.end - s.start for s in r.spans)
+        assert (r.n_bytes, removed, bytes(r.kept)) == expected[r.doc_id]
