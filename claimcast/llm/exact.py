@@ -76,13 +76,15 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` (columns ``doc_id`` and ``text`` among them) with one row per text."""
-    found = exact_duplicates(docs, keep=keep).filter("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")
-    )
-    keyed = docs.withColumn("_key", F.sha2(lower_ascii(F.col("text")), 256))
-    same = (keyed["_key"] == found["_sha"]) & keyed["doc_id"].eqNullSafe(found["_id"])
-    return keyed.join(found, same, "left_semi").dropDuplicates(["_key"]).drop("_key")
+    """``docs`` (columns ``doc_id`` and ``text`` among them) with one row per text.
+
+    Nulls, ties, repeated rows and empty tables are treated as in ``exact_duplicates``; all
+    columns pass through.
+    """
+    found = exact_duplicates(docs, keep=keep).filter("kept").select("doc_id", "text_sha256")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.sha2(lower_ascii(F.col("text")), 256).alias("key"))
+    same = (keyed["key"] == found["text_sha256"]) & keyed["row.doc_id"].eqNullSafe(found["doc_id"])
+    return keyed.join(found, same, "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

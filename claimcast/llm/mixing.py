@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimcast.llm.common import WORD, stored
+from claimcast.llm.components import connected_components
 from claimcast.operators.ordered import global_row_number
+from claimcast.session import ship_package
 from claimcast.sources.tables import read_table
 
 REPEATS = 3
-# Most membership patterns that are routed together where sources overlap, or broadcast.
-MAX_PATTERNS = 100_000
+# Tables of a row per membership pattern are broadcast up to this many rows.
+BROADCAST_ROWS = 100_000
 # Documents of a pattern are cut off in seeded order, first to 1/4096 of them, then
 # to 1/4096 of that.
 BINS = 4096
@@ -95,20 +98,16 @@ def cheapest_flow(
     return given
 
 
-def _separate_plan(totals: DataFrame, repeats: int) -> DataFrame:
-    """The plan for any number of sources that share no document: each gives its rounded target.
+def _sources(totals: DataFrame, repeats: int) -> DataFrame:
+    """Every source with its size, its ``goal`` and its number in order.
 
-    Targets are those of ``targets``: the words for a unit of weight rise until no
+    Goals are those of ``targets``: the words for a unit of weight rise until no
     further source is full.  Each step is one sum over all sources.
     """
-    order = [F.size("pattern") == 0, F.get("pattern", F.lit(0)).asc_nulls_last()]
+    held = totals.select(F.explode("pattern").alias("source"), "size").groupBy("source").agg(F.sum("size").alias("size"))
+    weight = ((F.col("place") - 1) % 3 + 1).alias("weight")
     sources = stored(
-        global_row_number(totals, order, "place").select(
-            "pattern",
-            F.when(F.size("pattern") > 0, F.col("size")).otherwise(0).alias("size"),
-            ((F.col("place") - 1) % 3 + 1).alias("weight"),
-        ),
-        "mixing-sources",
+        global_row_number(held, [F.asc_nulls_last("source")], "place").select("place", "source", "size", weight), "mixing-sources"
     )
     ceiling, unit = F.col("size") * repeats, 0.0
     while True:
@@ -120,34 +119,57 @@ def _separate_plan(totals: DataFrame, repeats: int) -> DataFrame:
             break
         unit = left / weight
     goal = F.when(F.col("size") == 0, 0.0).when(full, ceiling.cast("double")).otherwise(F.lit(unit) * F.col("weight"))
-    return sources.withColumn("goal", goal).withColumn("given", F.rint("goal").cast("long")).select(
-        "pattern",
-        "given",
-        F.expr("if(size > 0, given div size, 0)").alias("passes"),
-        F.expr("if(size > 0, given % size, 0)").alias("rest"),
-        F.slice(F.array("goal"), 1, F.size("pattern")).alias("targets"),
-        F.slice(F.array("size"), 1, F.size("pattern")).alias("source_sizes"),
+    return sources.select("place", "source", "size", goal.alias("goal"))
+
+
+def _plan(totals: DataFrame, repeats: int) -> DataFrame:
+    """Words that every pattern gives, with the targets and sizes of its sources.
+
+    Patterns and sources that are linked through others form a group, whose flow is worked out
+    in one task; groups don't affect each other.  A source that shares no document is a
+    group of its own.
+    """
+    sources = _sources(totals, repeats)
+    member = F.struct("place", F.col("held").alias("size"), "goal")
+    named = sources.select("place", "source", F.col("size").alias("held"), "goal")
+    single = totals.select("pattern", "size", F.explode("pattern").alias("_source"))
+    patterns = stored(
+        single.join(named, F.col("_source").eqNullSafe(F.col("source")))
+        .groupBy("pattern", "size")
+        .agg(F.array_sort(F.collect_list(member)).alias("members")),
+        "mixing-patterns",
+    )
+    first = F.col("members")[0]["place"]
+    links = patterns.select(first.alias("a"), F.explode("members.place").alias("b")).filter("a != b")
+    groups = connected_components(links).withColumnRenamed("node", "_first")
+    linked = patterns.withColumn("_first", first).join(groups, "_first", "left")
+    by_group = linked.groupBy(F.coalesce("component", "_first").alias("group")).agg(
+        F.array_sort(F.collect_list(F.struct("members", "size", "pattern"))).alias("patterns")
     )
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for patterns in batch.column(0).to_pylist():
+                goals = {m["place"]: m["goal"] for p in patterns for m in p["members"]}
+                number = {place: i for i, place in enumerate(sorted(goals))}
+                members = [[number[m["place"]] for m in p["members"]] for p in patterns]
+                quotas = [round(goals[place]) for place in sorted(goals)]
+                given = cheapest_flow([p["size"] for p in patterns], members, quotas, repeats)
+                rows += [{"pattern": p["pattern"], "given": g} for p, g in zip(patterns, given)]
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("pattern", pa.list_(pa.string())), ("given", pa.int64())]))
 
-def _routed_plan(totals: DataFrame, count: int, repeats: int) -> DataFrame:
-    """The plan for overlapping sources, worked out from the totals of all patterns."""
-    if count > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of overlapping sources; name fewer sources")
-    rows = sorted(totals.collect(), key=lambda r: [(s is None, s or "") for s in r["pattern"]])
-    names = sorted({s for r in rows for s in r["pattern"]}, key=lambda s: (s is None, s or ""))
-    place = {s: i for i, s in enumerate(names)}
-    members = [[place[s] for s in r["pattern"]] for r in rows]
-    held = [sum(r["size"] for r, m in zip(rows, members) if i in m) for i in range(len(names))]
-    goal = targets(held, [1 + i % 3 for i in range(len(names))], repeats)
-    given = cheapest_flow([r["size"] for r in rows], members, [round(g) for g in goal], repeats)
-    plan = [
-        (r["pattern"], g, g // r["size"] if r["size"] else 0, g % r["size"] if r["size"] else 0, [goal[i] for i in m], [held[i] for i in m])
-        for r, g, m in zip(rows, given, members)
-    ]
-    return totals.sparkSession.createDataFrame(
-        plan,
-        "pattern array<string>, given long, passes long, rest long, targets array<double>, source_sizes array<long>",
+    given = by_group.select("patterns").mapInArrow(route, "pattern array<string>, given long")
+    return stored(
+        totals.join(given, "pattern", "left").join(patterns.drop("size"), "pattern", "left").select(
+            "pattern",
+            F.coalesce("given", F.lit(0)).alias("given"),
+            F.expr("if(size > 0 and given > 0, given div size, 0)").alias("passes"),
+            F.expr("if(size > 0 and given > 0, given % size, 0)").alias("rest"),
+            F.coalesce("members.goal", F.array().cast("array<double>")).alias("targets"),
+            F.coalesce("members.size", F.array().cast("array<long>")).alias("source_sizes"),
+        ),
+        "mixing-plan",
     )
 
 
@@ -178,15 +200,15 @@ def mix(docs: DataFrame, sources: Column, repeats: int = REPEATS, seed: int = 17
 
     Returns one row per input row: ``doc_id``, ``size`` in words, ``pattern`` (its
     distinct sources in order), ``given`` (words taken from its pattern) and ``taken``
-    (its words times the passes that include it).  Where no document has several sources,
-    each source gives its rounded target; else the totals per membership pattern are
-    routed by ``cheapest_flow``, for at most MAX_PATTERNS patterns.  Every document of a pattern is taken for the full
+    (its words times the passes that include it).  The totals per membership pattern are
+    routed to the sources by ``cheapest_flow``.  Every document of a pattern is taken for the full
     passes and a seeded selection once more, cut off where it comes nearest.
 
     A null text has size zero.  Null ids and repeated rows count like others; rows
     equal in id and text are taken alike.  Without sources a document is not taken.
     An empty table gives an empty result.  Further columns are ignored.
     """
+    ship_package(docs.sparkSession)
     rows = stored(
         docs.select(
             "doc_id",
@@ -197,10 +219,8 @@ def mix(docs: DataFrame, sources: Column, repeats: int = REPEATS, seed: int = 17
         "mixing",
     )
     totals = stored(rows.groupBy("pattern").agg(F.sum("size").alias("size")), "mixing-totals")
-    count, most = totals.agg(F.count("*"), F.max(F.size("pattern"))).first()
-    # Tables with a row per pattern are broadcast while they are small.
-    per_pattern = F.broadcast if count <= MAX_PATTERNS else lambda table: table
-    plan = _separate_plan(totals, repeats) if (most or 0) <= 1 else _routed_plan(totals, count, repeats)
+    per_pattern = F.broadcast if totals.count() <= BROADCAST_ROWS else lambda table: table
+    plan = _plan(totals, repeats)
     rows = rows.join(per_pattern(plan), "pattern")
     coarse, fine = F.shiftrightunsigned("draw", 52), F.shiftrightunsigned("draw", 40).bitwiseAND(BINS - 1)
     first = _cut_bins(rows.filter("rest > 0"), F.col("rest"), coarse)
@@ -224,17 +244,13 @@ def mix(docs: DataFrame, sources: Column, repeats: int = REPEATS, seed: int = 17
 
 
 def take_mix(docs: DataFrame, repeats: int = REPEATS, seed: int = 17) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as its passes, none if left out."""
-    own = F.xxhash64(F.lit(seed), "doc_id", "text")
-    passes = (
-        mix(docs, F.array("source"), repeats, seed)
-        .filter("passes > 0")
-        .groupBy(F.col("draw").alias("_draw"))
-        .agg(F.max("passes").cast("int").alias("_passes"))
-    )
-    columns = docs.columns
-    keyed = docs.withColumn("_draw", own).join(passes, "_draw")
-    return keyed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_passes"))).select(*columns)
+    """``docs`` as the mix takes them: each row as often as its passes, none if left out.
+
+    Nulls, ties, repeated rows and empty tables are treated as in ``mix``; all columns pass through.
+    """
+    passes = mix(docs, F.array("source"), repeats, seed).filter("passes > 0").groupBy("draw").agg(F.max("passes").cast("int").alias("passes"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    return keyed.join(passes, "draw").select("row", F.explode(F.sequence(F.lit(1), "passes"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_rows import make_docs
 from claimcast.llm.exact import drop_exact_duplicates, exact_duplicates
@@ -45,3 +46,9 @@ def test_empty_table_and_clashing_columns(spark, make_docs):
     )
     assert {r.keep_id for r in exact_duplicates(extra).collect()} == {1}
     assert drop_exact_duplicates(extra).columns == extra.columns
+
+
+def test_extra_columns_pass_through(make_docs):
+    docs = make_docs([(1, "One"), (2, "one"), (3, None)]).withColumns({c: F.lit("own") for c in ("_key", "key", "row")})
+    got = drop_exact_duplicates(docs, keep="largest").collect()
+    assert sorted((r.doc_id, r._key, r.key, r.row) for r in got) == [(2, "own", "own", "own"), (3, "own", "own", "own")]

@@ -69,9 +69,8 @@ def test_sources_come_near_their_targets(make_docs, rows):
     assert {r[0]: r[1] for r in words} == {k: v for k, v in taken.items() if k != "d"}
 
 
-def test_any_number_of_separate_sources(make_docs, monkeypatch):
-    """More sources than are routed together get the same targets."""
-    monkeypatch.setattr("claimcast.llm.mixing.MAX_PATTERNS", 5)
+def test_separate_sources_give_their_rounded_targets(make_docs, monkeypatch):
+    monkeypatch.setattr("claimcast.llm.mixing.BROADCAST_ROWS", 5)
     sizes = [1, 1, 2, 900, 3, 40, 0, 7, 300, 5, 60, 2]
     docs = make_docs([(i, "w " * n, f"s{i:02}") for i, n in enumerate(sizes)])
     got = sorted(mix(docs, F.array("source")).collect())
@@ -86,3 +85,30 @@ def test_overlapping_sources_and_empty_table(spark, make_docs):
     got = mix(docs, F.filter(F.split("source", " "), lambda s: s != "")).collect()
     assert sum(r.taken for r in got) > 0 and [r.taken for r in got if not r.pattern] == [0]
     assert mix(make_docs([]), F.array("source")).count() == 0 and take_mix(make_docs([])).count() == 0
+
+
+def test_linked_sources_are_routed_like_all_at_once(make_docs):
+    """Two groups of overlapping sources and single ones, against one flow over everything."""
+    rng = random.Random(11)
+    choices = ["a", "b", "a b", "b c", "x", "y z", "z", "solo"]
+    rows = [(i, "w " * rng.randint(0, 30), rng.choice(choices)) for i in range(300)]
+    got = mix(make_docs(rows), F.split("source", " ")).collect()
+    sizes = defaultdict(int)
+    for _, text, source in rows:
+        sizes[source] += text.count("w")
+    names = sorted({s for c in sizes for s in c.split()})
+    patterns = sorted(sizes)
+    members = [[names.index(s) for s in p.split()] for p in patterns]
+    held = [sum(sizes[p] for p, m in zip(patterns, members) if i in m) for i in range(len(names))]
+    goal = targets(held, [1 + i % 3 for i in range(len(names))])
+    given = cheapest_flow([sizes[p] for p in patterns], members, [round(g) for g in goal])
+    found = {" ".join(r.pattern): r.given for r in got}
+    assert sum(found.values()) == sum(given)
+    assert sum(cost(sizes[p], found[p]) for p in patterns) == sum(map(cost, [sizes[p] for p in patterns], given))
+    assert {tuple(r.pattern): r.targets for r in got} == {tuple(p.split()): [goal[i] for i in m] for p, m in zip(patterns, members)}
+
+
+def test_extra_columns_pass_through(make_docs):
+    docs = make_docs([(1, "one two", "a"), (2, "three", "a")]).withColumns({c: F.lit("own") for c in ("draw", "_draw", "row", "passes")})
+    got = take_mix(docs).collect()
+    assert got and all(r.draw == r._draw == r.row == r.passes == "own" for r in got)
