@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcast.llm.common import stored
+
 AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^?#]*)"
 
@@ -36,19 +38,19 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated list changes into periods: ``pattern``, ``category``, ``since``, ``until``.
 
     ``entries`` has ``pattern``, ``action`` (``add`` or ``remove``), ``category`` and ``listed_on``.
-    A pattern is listed from the day of its ``add`` up to the day of the next change;
-    ``until`` is null while it still is.  Of several changes on one day an ``add`` counts,
-    with the first category in order.  Case counts in paths, not in hosts.  Rows without
+    A pattern is listed from the time of its ``add`` up to that of the next change, a date
+    being its midnight; ``until`` is null while it still is.  Of several changes at one time an
+    ``add`` counts, with the first category in order.  Case counts in paths, not in hosts.  Rows without
     pattern or date, or with another action, say nothing.
     """
-    by_day = (
+    changes = (
         entries.filter(F.col("pattern").isNotNull() & F.col("listed_on").isNotNull() & F.col("action").isin("add", "remove"))
-        .groupBy(_normal(F.col("pattern")).alias("pattern"), F.col("listed_on").cast("date").alias("since"))
+        .groupBy(_normal(F.col("pattern")).alias("pattern"), F.col("listed_on").cast("timestamp").alias("since"))
         .agg(F.min(F.struct("action", "category")).alias("change"))
     )
     order = Window.partitionBy("pattern").orderBy("since")
     return (
-        by_day.withColumn("until", F.lead("since").over(order))
+        changes.withColumn("until", F.lead("since").over(order))
         .filter("change.action = 'add'")
         .select("pattern", "change.category", "since", "until")
     )
@@ -57,43 +59,46 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def filter_urls(captures: DataFrame, entries: DataFrame, url_col: str = "url", fetched_col: str = "fetched_at") -> DataFrame:
     """Add ``blocked``, ``pattern`` and ``category`` to every capture.
 
-    A capture is blocked if a pattern that covers its URL was listed on the day of the
+    A capture is blocked if a pattern that covers its URL was listed at the time of the
     fetch; a pattern is a domain, which covers its subdomains too, or a host with the
     start of a path.  The longest such pattern is named.  See ``validity_intervals`` for
     ``entries``.
 
-    The as-of join runs once for each pattern and day, not for each capture: per pattern,
-    the days asked for and the listing periods are put in one order and each day takes
-    the last period begun.  However many captures a site has, such a group holds a row a
-    day at most.
+    The as-of join has two steps.  Per pattern, the days asked for and the listing periods are
+    put in one order, and each day takes the last period begun before it.  Together with
+    the periods that begin on the day, these are compared with the time of each fetch.
+    However many captures a site has, an ordered group holds a row a day at most.
 
     A null or malformed URL, or a null time, is never blocked.  All captures are returned,
     repeated ones too.  Other columns pass through; existing ones named like the three
     results are replaced.
     """
-    periods = validity_intervals(entries)
+    periods = stored(validity_intervals(entries), "url-periods")
     depth = periods.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
-    rows = captures.drop("blocked", "pattern", "category")
-    asked = rows.select(F.col(url_col).alias("_url"), F.col(fetched_col).cast("date").alias("_day")).dropna().distinct()
-    keys = asked.withColumn("pattern", F.explode(url_keys(F.col("_url"), depth)))
-    days = keys.select("pattern", F.col("_day").alias("since")).distinct()
-    order = Window.partitionBy("pattern").orderBy("since", F.col("period").isNull())
-    listed = (
-        days.withColumn("period", F.lit(None).cast("struct<category: string, until: date>"))
-        .unionByName(periods.select("pattern", "since", F.struct("category", "until").alias("period")))
-        .withColumn("last", F.last("period", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .filter(F.col("period").isNull() & F.col("last").isNotNull() & (F.col("last.until").isNull() | (F.col("since") < F.col("last.until"))))
-        .select("pattern", F.col("since").alias("_day"), "last.category")
+    columns = [c for c in captures.columns if c not in ("blocked", "pattern", "category")]
+    rows = captures.select(F.struct(*columns).alias("row"), F.col(url_col).alias("url"), F.col(fetched_col).cast("timestamp").alias("at"))
+    keys = rows.select("url", "at").dropna().distinct().withColumn("pattern", F.explode(url_keys(F.col("url"), depth)))
+    period = F.struct("since", "until", "category").alias("period")
+    day = F.to_date("since").alias("day")
+    midnights = keys.select("pattern", F.to_date("at").alias("day")).distinct().withColumn("since", F.col("day").cast("timestamp"))
+    # A period that begins at midnight counts among those of the day.
+    order = Window.partitionBy("pattern").orderBy("since", F.col("period").isNotNull())
+    before = F.last("period", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    earlier = (
+        midnights.unionByName(periods.select("pattern", "since", period), allowMissingColumns=True)
+        .withColumn("before", before)
+        .filter(F.col("period").isNull() & F.col("before").isNotNull())
+        .select("pattern", "day", F.col("before").alias("period"))
     )
+    listed = earlier.unionByName(periods.select("pattern", day, period)).groupBy("pattern", "day").agg(F.collect_list("period").alias("periods"))
     hits = (
-        keys.join(listed, ["pattern", "_day"])
-        .groupBy("_url", "_day")
-        .agg(F.max(F.struct(F.length("pattern").alias("length"), "pattern", "category")).alias("_hit"))
+        keys.withColumn("day", F.to_date("at"))
+        .join(listed, ["pattern", "day"])
+        .select("url", "at", "pattern", F.inline("periods"))
+        .filter((F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
+        .groupBy("url", "at")
+        .agg(F.max(F.struct(F.length("pattern").alias("length"), "pattern", "category")).alias("hit"))
     )
-    same = (F.col(url_col) == F.col("_url")) & (F.col(fetched_col).cast("date") == F.col("_day"))
-    return rows.join(hits, same, "left").select(
-        *[rows[c] for c in rows.columns],
-        F.col("_hit").isNotNull().alias("blocked"),
-        F.col("_hit.pattern").alias("pattern"),
-        F.col("_hit.category").alias("category"),
+    return rows.join(hits, ["url", "at"], "left").select(
+        "row.*", F.col("hit").isNotNull().alias("blocked"), F.col("hit.pattern").alias("pattern"), F.col("hit.category").alias("category")
     )
