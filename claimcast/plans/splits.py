@@ -9,12 +9,14 @@ from claimcast.operators.sampling import stratified_split, with_folds
 from claimcast.plans.common import CURRENT_CLAIMS_SQL, LABELLED_SQL, load_training_rows
 
 LABEL = "target_claim_next_3m"
+# Share of each label's claims that the model isn't trained on.
+HELD_OUT = 0.2
 
 
 def split_training_rows(rows: DataFrame, seed: int = 42) -> DataFrame:
     """Training rows with ``label``, ``class_rank``, ``split``, ``part`` and ``train_rank``."""
     labelled = rows.withColumn("label", F.col(LABEL))
-    return stratified_split(labelled, "label", "claim_id", 0.2, 0.2, seed)
+    return stratified_split(labelled, "label", "claim_id", HELD_OUT, 0.2, seed)
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,21 +59,28 @@ FROM t WHERE train_rank > 0
 """
 
 
-def positive_weight(train: DataFrame, label: str = "label") -> DataFrame:
-    """negatives / max(positives, 1) over the training rows; negatives weigh 1."""
-    counts = train.agg(
-        F.count_if(F.col(label) == 0).alias("negatives"), F.count_if(F.col(label) == 1).alias("positives")
-    )
+COUNTS = ["negatives", "positives"]
+
+
+def with_positive_weight(counts: DataFrame) -> DataFrame:
+    """Add negatives / max(positives, 1); negatives weigh 1."""
     return counts.withColumn(
         "positive_weight", F.col("negatives") / F.greatest(F.col("positives"), F.lit(1)).cast("double")
     )
 
 
+def positive_weight(train: DataFrame, label: str = "label") -> DataFrame:
+    """Weight of the positive class from the labels of training rows."""
+    return with_positive_weight(train.agg(*[F.count_if(F.col(label) == i).alias(n) for i, n in enumerate(COUNTS)]))
+
+
 def class_imbalance_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive-class weight of the risk model from the training split's label counts."""
-    rows = load_training_rows(spark, data_dir).select("claim_id", LABEL)
-    train = split_training_rows(rows).filter(F.col("split") == "train")
-    return positive_weight(train)
+    """Positive-class weight of the risk model from the training split's label counts.
+
+    The split takes a fixed share of each label, so its sizes follow from one count.
+    """
+    labels = positive_weight(load_training_rows(spark, data_dir), LABEL)
+    return with_positive_weight(labels.select(*[(F.col(n) - F.floor(HELD_OUT * F.col(n) + 0.5)).alias(n) for n in COUNTS]))
 
 
 CLASS_IMBALANCE_WEIGHT_SQL = f"""
