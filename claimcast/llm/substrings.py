@@ -17,6 +17,12 @@ regions share an anchor, as at the edges of a copied passage, they are compared
 in the same way, first in blocks of sixteen windows and then, in blocks that agree in
 part, window by window.
 
+A line that a large part of the corpus holds, each time in other surroundings, gives many
+different regions with one anchor.  A sample of the documents finds such anchors, and their
+regions are dealt out by content as well.  No task sees them together, so all of them
+are taken to differ from another one and are compared again.  The sample only chooses between
+two ways to the same result.
+
 The arrays are in order of fingerprints, not of the alphabet; equal strings are
 neighbours either way.  The hashes that pick anchors are quick and can be fooled by
 texts made to collide, so equality rests on a keyed digest of a region's bytes whose key is
@@ -32,7 +38,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.llm.common import stored
@@ -47,8 +53,13 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 # Places pack a byte offset, the distance from there to the anchor and a number of windows.
 BITS = 12
 BLOCK_WINDOWS = 16
-REGION = "key long, whole long, doc long, at long, found boolean"
+# State of a region: to be compared with others of its anchor, a found copy, or one whose
+# anchor is too common to bring all its regions together.
+OPEN, FOUND, COMMON = 0, 1, 2
+REGION = "key long, whole long, doc long, at long, state int"
 NAMES = ["key", "whole", "doc", "at"]
+# Share of the documents in which common anchors are looked for.
+SAMPLE = 0.01
 
 
 @cache
@@ -153,32 +164,42 @@ class SuffixLevels:
             self.levels.append((rank, rows))
         return np.concatenate(out, axis=1)
 
+    def held(self) -> np.ndarray:
+        """All regions in the index."""
+        return np.concatenate([np.empty((4, 0), np.int64), *[level for _, level in self.levels]], axis=1)
+
     def shared_anchors(self) -> np.ndarray:
         """Regions held whose anchor also belongs to a different region."""
-        if not self.levels:
-            return np.empty((4, 0), np.int64)
-        rows = np.concatenate([level for _, level in self.levels], axis=1)
+        rows = self.held()
+        if not rows.shape[1]:
+            return rows
         rows = rows[:, np.argsort(rows[0], kind="stable")]
         same = rows[0, 1:] == rows[0, :-1]
         return rows[:, np.append(same, False) | np.append(False, same)]
 
 
-def _batch(rows: np.ndarray, found: bool | np.ndarray) -> pa.RecordBatch:
-    flags = np.broadcast_to(np.asarray(found), rows.shape[1:])
-    return pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(flags)], names=[*NAMES, "found"])
+def _batch(rows: np.ndarray, state: int | np.ndarray) -> pa.RecordBatch:
+    states = np.broadcast_to(np.asarray(state, np.int32), rows.shape[1:])
+    return pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(states)], names=[*NAMES, "state"])
 
 
-def _local_copies(rows: np.ndarray) -> pa.RecordBatch:
-    """``rows``, those with an earlier copy among them marked before they are shuffled."""
-    index = SuffixLevels()
-    found = index.add(rows)
-    kept = [level for _, level in index.levels]
-    flags = np.repeat([True, False], [found.shape[1], sum(k.shape[1] for k in kept)])
-    return _batch(np.concatenate([found, *kept], axis=1), flags)
+def _local_copies(rows: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
+    """``rows``, those with an earlier copy among them marked before they are shuffled.
+
+    ``common`` tells for each row whether its anchor is common; equal rows agree in that.
+    """
+    parts, states = [], []
+    for state, part in ((OPEN, rows[:, ~common]), (COMMON, rows[:, common])):
+        if part.shape[1]:
+            index = SuffixLevels()
+            found = index.add(part)
+            parts += [found, index.held()]
+            states += [np.full(found.shape[1], FOUND), np.full(parts[-1].shape[1], state)]
+    return _batch(np.concatenate(parts, axis=1), np.concatenate(states))
 
 
-def _sampled(docs: DataFrame, length: int, seed: int, secret: bytes) -> DataFrame:
-    """The regions of all documents."""
+def _sampled(docs: DataFrame, length: int, seed: int, secret: bytes, common: np.ndarray) -> DataFrame:
+    """The regions of all documents; ``common`` holds the keys of common anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,11 +217,26 @@ def _sampled(docs: DataFrame, length: int, seed: int, secret: bytes) -> DataFram
                 if len(first):
                     owner = doc[first]
                     at = _place(first + low - offsets[owner], back, span)
-                    yield _local_copies(np.stack([key.view(np.int64), whole, ids[owner], at]))
+                    key = key.view(np.int64)
+                    yield _local_copies(np.stack([key, whole, ids[owner], at]), np.isin(key, common))
 
     return docs.mapInArrow(run, REGION)
 
 
+def _common_anchors(docs: DataFrame, length: int, seed: int, secret: bytes) -> np.ndarray:
+    """Anchors whose different regions would fill a quarter of a task or more.
+
+    At most four for each shuffle partition can reach that.
+    """
+    nothing = np.empty(0, np.int64)
+    regions = _sampled(docs.sample(SAMPLE, 7), length, seed, secret, nothing).filter(F.col("state") == OPEN)
+    counts = stored(regions.groupBy("key").agg(F.count_distinct("whole").alias("n")), "anchors")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # A handful of regions in the sample says nothing about an anchor.
+    least = max(8, total / (4 * num_buckets(docs.sparkSession)))
+    return np.array([r["key"] for r in counts.filter(F.col("n") >= least).select("key").collect()], np.int64)
+
+
 def _refined(flagged: DataFrame, length: int, width: int, secret: bytes) -> DataFrame:
     """Split the regions listed in column ``regions`` of each document into blocks of up
     to ``width`` windows.
@@ -214,11 +250,12 @@ def _refined(flagged: DataFrame, length: int, width: int, secret: bytes) -> Data
         for batch in batches:
             for doc, text, regions in zip(*batch.columns):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                keys, ats = (regions.values.field(f).to_numpy() for f in ("key", "at"))
+                keys, ats, states = (regions.values.field(f).to_numpy() for f in ("key", "at", "state"))
                 for low in range(0, len(ats), 1024):
                     start, back, span = _unpacked(ats[low : low + 1024])
                     fits = start + span + length - 1 <= len(data)
                     start, back, span, key = start[fits], back[fits], span[fits], keys[low : low + 1024][fits]
+                    common = states[low : low + 1024][fits] == COMMON
                     if not len(start):
                         continue
                     size = span + length - 1
@@ -239,25 +276,33 @@ def _refined(flagged: DataFrame, length: int, width: int, secret: bytes) -> Data
                     else:
                         shared = key[region]
                     place = _place(start[region] + step, back[region] - step, windows)
-                    yield _local_copies(np.stack([shared, whole, np.full(len(new), doc.as_py()), place]))
+                    yield _local_copies(np.stack([shared, whole, np.full(len(new), doc.as_py()), place]), common[region])
 
     return flagged.mapInArrow(run, REGION)
 
 
-def _copies(rows: DataFrame, by: Column) -> DataFrame:
-    """Rows with an earlier copy (``found``) and, after them, regions sharing an anchor."""
+def _copies(rows: DataFrame, last: bool = False) -> DataFrame:
+    """Rows with an earlier copy (``FOUND``) and, unless this is the ``last`` comparison, after them
+    regions that may overlap with a different one of their anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = SuffixLevels()
+        index = {OPEN: SuffixLevels(), COMMON: SuffixLevels()}
         for batch in batches:
             rows = np.stack([batch.column(i).to_numpy() for i in range(4)])
-            found = batch.column(4).to_numpy(zero_copy_only=False)
-            later = index.add(rows[:, ~found]) if not found.all() else rows[:, :0]
-            yield _batch(np.concatenate([rows[:, found], later], axis=1), True)
-        yield _batch(index.shared_anchors(), False)
+            states = batch.column(4).to_numpy()
+            found = [rows[:, states == FOUND]]
+            for state, levels in index.items():
+                if (states == state).any():
+                    found.append(levels.add(rows[:, states == state]))
+            yield _batch(np.concatenate(found, axis=1), FOUND)
+        if not last:
+            yield _batch(index[OPEN].shared_anchors(), OPEN)
+            yield _batch(index[COMMON].held(), COMMON)
 
     # Copies already found only pass through and are spread by document.
-    spread = F.when(F.col("found"), F.xxhash64("doc", "at")).otherwise(by)
+    by_content = F.xxhash64("key", "whole")
+    spread = F.when(F.col("state") == FOUND, F.xxhash64("doc", "at")).when(F.col("state") == COMMON, by_content)
+    spread = spread.otherwise(by_content if last else F.col("key"))
     return rows.repartition(num_buckets(rows.sparkSession), spread).mapInArrow(run, REGION)
 
 
@@ -311,15 +356,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         F.coalesce(F.col("doc_id").cast("long"), unknown).alias("doc"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     )
-    regions = stored(_copies(_sampled(texts, length, max(8, length // 5), secret), F.col("key")), "passages")
+    seed = max(8, length // 5)
+    common = _common_anchors(texts, length, seed, secret)
+    regions = stored(_copies(_sampled(texts, length, seed, secret, common)), "passages")
 
     def unclear(rows: DataFrame) -> DataFrame:
-        listed = rows.filter("not found").groupBy("doc").agg(F.collect_list(F.struct("key", "at")).alias("regions"))
+        fields = F.struct("key", "at", "state")
+        listed = rows.filter(F.col("state") != FOUND).groupBy("doc").agg(F.collect_list(fields).alias("regions"))
         return texts.join(listed, "doc").select("doc", "text", "regions")
 
-    blocks = _copies(_refined(unclear(regions), length, min(BLOCK_WINDOWS, length // 5), secret), F.col("key"))
-    windows = _copies(_refined(unclear(blocks), length, 1, secret), F.xxhash64("key", "whole"))
-    copies = regions.unionByName(blocks).unionByName(windows).filter("found")
+    blocks = _copies(_refined(unclear(regions), length, min(BLOCK_WINDOWS, length // 5), secret))
+    windows = _copies(_refined(unclear(blocks), length, 1, secret), last=True)
+    copies = regions.unionByName(blocks).unionByName(windows).filter(F.col("state") == FOUND)
     by_doc = copies.groupBy("doc").agg(F.collect_set("at").alias("copies"))
     return _cut(texts.join(by_doc, "doc", "left").select("doc", "text", "copies"), length).select(
         F.nullif("doc", unknown).alias("doc_id"), "n_bytes", "spans", "kept"

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from corpus_rows import make_docs
+from claimcast.llm import substrings
 from claimcast.llm.substrings import remove_repeated_passages
 
 
@@ -72,3 +73,24 @@ def test_text_longer_than_a_block(make_docs):
     for r in remove_repeated_passages(make_docs(rows)).collect():
         removed = sum(s.end - s.start for s in r.spans)
         assert (r.n_bytes, removed, bytes(r.kept)) == expected[r.doc_id]
+
+
+def test_line_in_every_document(make_docs, monkeypatch):
+    """A line held by all documents, each time in other surroundings, has a common anchor."""
+    monkeypatch.setattr(substrings, "SAMPLE", 1.0)
+    rng = random.Random(4)
+    line = " ".join(str(rng.random()) for _ in range(8))
+
+    def prose():
+        return "".join(rng.choices("abcdefgh ", k=rng.randint(0, 500)))
+
+    rows = [(i, prose() + line + prose()) for i in range(150)]
+    # Some surroundings are copied too, in part or as a whole.
+    rows += [(200 + i, prose() + rows[i][1][rng.randint(0, 300) :]) for i in range(0, 60, 3)] + [(300 + i, rows[i][1]) for i in range(9)]
+    docs = make_docs(rows)
+    texts = docs.selectExpr("doc_id as doc", "cast(text as binary) as text")
+    assert len(substrings._common_anchors(texts, 100, 20, b"key"))
+    expected = brute(rows, 100)
+    for r in remove_repeated_passages(docs).collect():
+        removed = sum(s.end - s.start for s in r.spans)
+        assert (r.n_bytes, removed, bytes(r.kept)) == expected[r.doc_id]
