@@ -7,6 +7,7 @@ import hashlib
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -67,12 +68,24 @@ def _parsed(stream: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, rest[: int(headers["Content-Length"])]
 
 
+def _order(page: int | None, sha1: bytes) -> tuple[bool, int, bytes]:
+    """Place of a record in the archives; null ids come first."""
+    return page is not None, page or 0, bytes(sha1)
+
+
+def _range_starts(keys: DataFrame, ranges: int) -> list[tuple[bool, int, bytes]]:
+    """First places of about equally many records each, at most ``ranges`` of them, in order."""
+    spread = keys.repartitionByRange(ranges, "page_id", "sha1").groupBy(F.spark_partition_id())
+    return sorted(_order(*r[1]) for r in spread.agg(F.min(F.struct("page_id", "sha1"))).collect())
+
+
 def write_archives(pages: DataFrame, folder: str, date: str, min_revisit: int = MIN_REVISIT, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files below ``folder``.
 
     Of records with equal payloads of at least ``min_revisit`` bytes, that of the
-    largest page id is a response and the others revisit it.  Records are compressed
-    first, sorted by id over the whole table and written in that order to files
+    largest page id is a response and the others revisit it.  The ids alone are range-sorted
+    first, which gives the splitters; then every record is compressed once, sent to its
+    range, sorted there and written in that order to files
     ``part-<range>-<number>.warc.gz``, a new one whenever ``file_bytes`` is reached.
     ``date`` stands in every record, so equal input gives equal files.
 
@@ -89,7 +102,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit: int =
     ship_package(spark)
     html = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.unhex(F.sha1(html)).alias("sha1"))
-    seen = stored(rows.filter(F.length("html") >= min_revisit).select("page_id", "sha1"), "payloads")
+    keys = stored(rows.select("page_id", "sha1", F.length("html").alias("size")), "payloads")
+    ranges = num_buckets(spark)
+    starts = _range_starts(keys, ranges)
+    seen = keys.filter(F.col("size") >= min_revisit).select("page_id", "sha1")
     first = seen.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     revisits = (
         seen.join(first, "sha1")
@@ -98,14 +114,23 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit: int =
         .distinct()
     )
 
+    def range_of(page: int | None, sha1: bytes) -> int:
+        return max(0, bisect_right(starts, _order(page, sha1)) - 1)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = zip(batch.column("page_id").to_pylist(), batch.column("sha1").to_pylist())
+            numbers = pa.array([range_of(*i) for i in ids], pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns, numbers], names=[*batch.schema.names, "range"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page, url, payload, sha1 in zip(*batch.columns):
                 page, url, payload, sha1 = page.as_py(), url.as_py(), payload.as_py(), sha1.as_py()
                 record = _record(page, url, date, sha1, len(payload), payload, None)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([page], pa.int64()), pa.array([sha1]), pa.array([1], pa.int32()), pa.array([None], pa.int64()), pa.array([record]), pa.array([url], pa.string()), pa.array([len(payload)], pa.int64())],
-                    names=["page_id", "sha1", "kind", "refers_to", "record", "url", "length"],
+                    [pa.array([page], pa.int64()), pa.array([sha1]), pa.array([1], pa.int32()), pa.array([None], pa.int64()), pa.array([record]), pa.array([url], pa.string()), pa.array([len(payload)], pa.int64()), pa.array([range_of(page, sha1)], pa.int32())],
+                    names=["page_id", "sha1", "kind", "refers_to", "record", "url", "length", "range"],
                 )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +149,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit: int =
             )
 
         for batch in batches:
-            for page, sha1, kind, refers_to, record, url, length in zip(*batch.columns):
+            for page, sha1, kind, refers_to, record, url, length, _ in zip(*batch.columns):
                 # A page that revisits another is preceded by a row that says so.
                 if kind.as_py() == 0:
                     verdict = page, sha1, refers_to.as_py()
@@ -153,10 +178,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit: int =
 
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base, recursive=True)
-    columns = "page_id long, sha1 binary, kind int, refers_to long, record binary, url string, length long"
-    packed = rows.mapInArrow(pack, columns).unionByName(revisits)
+    columns = "page_id long, sha1 binary, kind int, refers_to long, record binary, url string, length long, range int"
+    packed = rows.mapInArrow(pack, columns).unionByName(revisits.mapInArrow(dealt, columns))
     order = ["page_id", "sha1", "kind"]
-    written = packed.repartitionByRange(num_buckets(spark), "page_id", "sha1").sortWithinPartitions(*order).mapInArrow(write, MANIFEST)
+    written = packed.repartitionById(ranges, F.col("range")).sortWithinPartitions(*order).mapInArrow(write, MANIFEST)
     written.write.parquet(f"{folder}/written")
     spark.read.parquet(f"{folder}/written").mapInArrow(commit, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
