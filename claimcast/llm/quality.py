@@ -141,8 +141,8 @@ def classify(
     A null site or path is a group like others, and a null text counts as empty.
     Without labels of both kinds all documents are good, with null scores.  Repeated rows
     are judged alike.  Further columns pass through.  ``corpus`` holds the labelled
-    documents if they are not among ``docs``.  Without ``keep_text`` the result has no
-    text, and the small scored rows are written out instead of scoring all texts twice.
+    documents if they are not among ``docs``.  Every text is scored once and the scored rows
+    are written out; without ``keep_text`` they, and the result, have no text.
     """
     left_out = {"text_score", "site_score", "quality_score", "good"} | (set() if keep_text else {"text"})
     columns = [c for c in docs.columns if c not in left_out]
@@ -157,8 +157,7 @@ def classify(
     scored = model.transform(shaped).select(
         "_row", "_site", "_path", vector_to_array("probability")[1].alias("text_score")
     )
-    if not keep_text:
-        scored = stored(scored, "quality")
+    scored = stored(scored, "quality")
     paths = stored(
         scored.groupBy("_site", "_path").agg(
             F.count(F.lit(1)).alias("n"), F.sum("text_score").alias("total"), F.sum(F.col("text_score") * F.col("text_score")).alias("squares")
