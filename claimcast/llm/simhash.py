@@ -16,6 +16,9 @@ from claimcast.session import ship_package
 from claimcast.sources.tables import read_table
 
 BITS = 64
+HALF = 1 << 32
+# Where more fingerprints than this share a half, they are looked up by complete values.
+CROWD = 64
 
 
 def fingerprint(text: bytes | None, shingle: int = 3) -> int:
@@ -54,31 +57,56 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, bits long")
 
 
-def _ball(bits: Column, segments: int) -> Column:
-    """``bits`` itself and every value that differs by one bit, segment by segment."""
-    width = BITS // segments
-    flips = [0] + [1 << (s * width + i) for s in range(segments) for i in range(width)]
+def _halves(distinct: DataFrame) -> DataFrame:
+    """Every fingerprint with the key of its lower and of its upper half."""
+    lower = F.col("bits").bitwiseAND(HALF - 1)
+    upper = F.shiftrightunsigned("bits", 32).bitwiseOR(F.lit(HALF))
+    return distinct.select("bits", F.explode(F.array(lower, upper)).alias("half"))
+
+
+def _flipped(column: str, width: int) -> Column:
+    """The value itself and every value that differs from it in one of its first bits."""
+    flips = [0, *(1 << i for i in range(width))]
     signed = [f - (1 << BITS) if f >> (BITS - 1) else f for f in flips]
-    return F.transform(F.array(*[F.lit(f).cast("long") for f in signed]), lambda f: f.bitwiseXOR(bits))
+    return F.transform(F.array(*[F.lit(f).cast("long") for f in signed]), lambda f: f.bitwiseXOR(F.col(column)))
 
 
-def near_links(distinct: DataFrame, segments: int = 4) -> DataFrame:
-    """Links between fingerprints (column ``bits``, no value twice) at most two bits apart.
+def _crowd_links(crowd: DataFrame) -> DataFrame:
+    """Links among fingerprints of which very many share a half.
 
-    Every fingerprint is filed under each value of a Hamming ball of radius one in
-    each of its segments, the other segments left alone.  Two fingerprints are
-    within two bits exactly if they share such a value, and at most 65 can share
-    one, so no lookup group is large however many near copies there are.  Members
-    of a group are linked in a chain, which keeps them connected without listing
-    all pairs; the full distance of each link is verified.
+    Each is filed under every complete value one bit away.  Two are within two bits
+    exactly if they share such a value, and at most 65 can share one.  Those that do
+    are linked in a chain, which keeps them connected without listing all pairs.
     """
-    filed = distinct.select("bits", F.explode(_ball(F.col("bits"), segments)).alias("value"))
+    filed = crowd.select("bits", F.explode(_flipped("bits", BITS)).alias("value"))
     found = Window.partitionBy("value").orderBy("bits")
-    return (
-        filed.select(F.col("bits").alias("a"), F.lag("bits").over(found).alias("b"))
-        .filter(F.col("b").isNotNull() & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2))
-        .distinct()
-    )
+    return filed.select(F.col("bits").alias("a"), F.lag("bits").over(found).alias("b")).filter("b is not null")
+
+
+def near_links(distinct: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Links that connect all fingerprints (``bits``, no value twice) at most two bits apart.
+
+    Of two such fingerprints, at least one half differs by one bit or none.  So each is
+    looked up, by each half and all values one bit from it, in a table of halves, and the
+    complete distance of every match is verified.
+
+    A half shared by more than ``crowd`` fingerprints is left out of the table.  They, and
+    those with a half one bit away, are linked by complete values instead, so that no
+    lookup returns more rows the more near copies there are.
+    """
+    halves = _halves(distinct)
+    # Written out, so that its size is known when Spark picks the joins.
+    shared = stored(halves.groupBy("half").count().filter(F.col("count") > crowd).select("half"), "fingerprints")
+    around = shared.select(F.explode(_flipped("half", 32)).alias("half"))
+    crowded = halves.join(around, "half", "left_semi").select("bits").distinct()
+
+    table = halves.join(shared, "half", "left_anti")
+    # Of two halves one bit apart, the one that lacks the bit looks up the other.
+    ball = F.array_distinct(F.array("half", *[F.col("half").bitwiseOR(F.lit(1 << i)) for i in range(32)]))
+    lookups = table.select(F.col("bits").alias("a"), F.explode(ball).alias("half"))
+    matches = lookups.join(table.withColumnRenamed("bits", "b"), "half").select("a", "b").filter("a != b")
+    links = matches.unionByName(_crowd_links(crowded))
+    return links.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -106,7 +134,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each near-duplicate group."""
+    """``docs`` with one document, that of the smallest id, of each near-duplicate group.
+
+    Null and empty texts form one group.  A row without an id stays only if no other row
+    of its group has one.  Rows that repeat the id of a document that stays, stay too.
+    All columns are kept as they are, and an empty table stays empty.
+    """
     stay = (
         near_duplicates(docs, shingle)
         .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))

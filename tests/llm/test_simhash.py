@@ -39,7 +39,8 @@ def test_fingerprint_by_definition():
         assert fingerprint(text and text.encode()) % (1 << 64) == slow_fingerprint(text)
 
 
-def test_links_connect_all_within_two_bits(spark):
+@pytest.mark.parametrize("crowd", [0, 3, 64])
+def test_links_connect_all_within_two_bits(spark, crowd):
     rng = random.Random(7)
     values = {0, -1}
     for _ in range(12):
@@ -47,8 +48,10 @@ def test_links_connect_all_within_two_bits(spark):
         for _ in range(12):
             base ^= (1 << rng.randrange(64)) ^ (rng.random() < 0.6 and 1 << rng.randrange(64))
             values.add(base - (1 << 64) if base >> 63 else base)
+    # Fingerprints that share a half but are mostly far apart in the other.
+    values |= {(77 << 32) + rng.getrandbits(9) for _ in range(60)} | {(rng.getrandbits(8) << 32) + 5 for _ in range(60)}
     table = spark.createDataFrame([(v,) for v in values], "bits long")
-    got = {v: v for v in values} | {r.node: r.component for r in connected_components(near_links(table)).collect()}
+    got = {v: v for v in values} | {r.node: r.component for r in connected_components(near_links(table, crowd)).collect()}
     expected = groups_of(sorted(values), lambda a, b: ((a ^ b) % (1 << 64)).bit_count() <= 2)
     assert got == expected
 
