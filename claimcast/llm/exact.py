@@ -81,10 +81,14 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     Nulls, ties, repeated rows and empty tables are treated as in ``exact_duplicates``; all
     columns pass through.
     """
-    found = exact_duplicates(docs, keep=keep).filter("kept").select("doc_id", "text_sha256")
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.sha2(lower_ascii(F.col("text")), 256).alias("key"))
-    same = (keyed["key"] == found["text_sha256"]) & keyed["row.doc_id"].eqNullSafe(found["doc_id"])
-    return keyed.join(found, same, "left_semi").dropDuplicates(["key"]).select("row.*")
+
+    def key(text_sha256: Column) -> Column:
+        # One column for text and id, so that repeated rows lie together after the join.
+        return F.concat_ws(":", text_sha256, F.col("doc_id").cast("string")).alias("key")
+
+    found = exact_duplicates(docs, keep=keep).filter("kept").select(key(F.col("text_sha256")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key(F.sha2(lower_ascii(F.col("text")), 256)))
+    return rows.join(found, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
