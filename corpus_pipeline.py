@@ -2,7 +2,8 @@
 mix the sources to their target weights, encode.
 
 Every stage takes the session, the documents its predecessor kept and the folder of the
-other tables.  All stages but the last return the columns of the documents table.
+other tables.  All stages but the last return the columns of the documents table.  An empty
+table passes through every stage as an empty one.
 """
 
 from __future__ import annotations
@@ -20,28 +21,42 @@ from claimcast.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    A null text is judged as an empty one, and a null source or language as a site of its
+    own.  Repeated rows are judged alike.
+    """
     labels = read_table(spark, data_dir, "labels")
     return classify(docs, labels, F.col("source"), F.col("lang")).filter("good").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of equal texts."""
+    """One document of every group of equal texts, that of the largest id.
+
+    Null and empty texts are equal.  Of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
+    """One document of every group of near-duplicates, that of the smallest id.
+
+    Null and empty texts are near-duplicates of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the source mix takes them."""
+    """Documents as often as the source mix takes them.
+
+    Documents without a source count as one source.  Null and empty texts have no words to
+    take.  Ties are drawn by a seeded hash, so that reruns agree.
+    """
     return take_mix(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, repeats included; null and empty texts have none."""
     return encode_texts(docs)
 
 
