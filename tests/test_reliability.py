@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import itertools
 import random
 from collections import Counter, defaultdict
@@ -88,6 +90,19 @@ def test_nearest_vehicles_match_comparing_all(spark):
         assert (r.distance, r.vehicle_id, r.candidates) == (*(near[0] if near else (None, None)), len(near))
 
 
+def test_remainders_of_vehicle_numbers_are_never_broadcast(spark):
+    """A small table of numbers has so many remainders that no single process may hold them."""
+    vehicles = spark.createDataFrame([(i, f"MADEUP{i:011d}") for i in range(50)], "vehicle_id long, vin_number string")
+    got = nearest_vehicles(vehicles.select(F.col("vin_number").alias("typed_vin")), vehicles)
+    assert got.filter("distance = 0").count() == 50
+    got.collect()
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        got.explain()
+    assert "SortMergeJoin [_key" in shown.getvalue()
+    assert "BroadcastHashJoin [_key" not in shown.getvalue().split("Initial Plan")[0]
+
+
 def test_spans_of_months_from_saved_summaries(spark, sf01):
     claims = load_current_claims(spark, sf01).dropna(subset=["vehicle_id", "claim_date"])
     served = defaultdict(list)
