@@ -168,6 +168,40 @@ def test_trees_match_an_exhaustive_first_split():
     assert model.probability(rows) == pytest.approx(1 / (1 + np.exp(-expected)))
 
 
+def test_large_fits_grow_the_same_trees(monkeypatch):
+    """Columns counted together and siblings by subtraction give what counting each node directly gives."""
+    from claimcast.ml import boosting
+
+    rng = np.random.default_rng(11)
+    n = 3000
+    numeric = rng.normal(size=(n, 3))
+    first, second = rng.integers(3, 9, n), rng.integers(8, 12, n)
+    active = np.stack([np.where(first == 8, -1, first), np.where(second == 8, -1, second)], axis=1)
+    label = (numeric[:, 1] + (first == 4) + rng.normal(size=n) > 1).astype(int)
+    rows, weight = boosting.Rows(numeric, active), np.where(label == 1, 2.5, 1.0)
+
+    def fit():
+        return boosting.fit_trees(rows, 12, label, weight, 3, 0.1, 0.8, 0.8, 10, 42)
+
+    direct = fit()
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    counted = fit()
+    assert (direct.feature == counted.feature).all() and (direct.threshold == counted.threshold).all()
+    assert counted.leaf == pytest.approx(direct.leaf) and counted.gain == pytest.approx(direct.gain)
+
+    # Scores are those of walking down each tree row by row.
+    for i, score in enumerate(counted.probability(rows)[:50]):
+        margin = 0.0
+        for feature, threshold, leaf in zip(counted.feature, counted.threshold, counted.leaf):
+            node = 0
+            while node < len(feature):
+                f = feature[node]
+                value = numeric[i, f] if f < 3 else float(f in active[i])
+                node = 2 * node + 1 + int(value > threshold[node])
+            margin += leaf[node - len(feature)]
+        assert score == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
 def test_changed_claims_get_new_results(spark, data_root, workdir):
     """A claims table that changes in place is trained on again."""
     from claimcast.plans.risk import risk_job_outputs
