@@ -202,6 +202,22 @@ def test_large_fits_grow_the_same_trees(monkeypatch):
         assert score == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_columns_with_few_codes_are_counted_as_one():
+    """Columns share one count as far as their codes allow, and their sums come apart again."""
+    from claimcast.ml.boosting import Rows, column_codes, part_sums
+
+    rng = np.random.default_rng(3)
+    n, levels = 500, np.array([2, 5, 3, 4])
+    codes = rng.integers(0, levels[:, None], size=(4, n))
+    (joint, parts), = column_codes(Rows(codes.T.astype(float), np.empty((n, 0), dtype=np.int64)), codes, 4)
+    counts = [count for _, count in parts]
+    assert sorted(counts) == sorted(levels)
+    values = rng.integers(0, 9, n).astype(float)
+    sums = np.bincount(joint, values, int(np.prod(counts))).reshape(1, -1)
+    for (cell, count), found in zip(parts, part_sums(sums, counts), strict=True):
+        assert (found[0] == np.bincount(codes[cell // 64], values, count)).all()
+
+
 def test_changed_claims_get_new_results(spark, data_root, workdir):
     """A claims table that changes in place is trained on again."""
     from claimcast.plans.risk import risk_job_outputs
