@@ -250,3 +250,21 @@ def test_threshold_table_counts_every_threshold(spark):
     assert [r["threshold_pct"] for r in table if r["is_chosen"]] == [min(r["threshold_pct"] for r in table if r["f1"] == best)]
     empty = threshold_table(spark.createDataFrame([], "label int, risk_score double"))
     assert empty.count() == 99
+
+
+def test_jobs_side_by_side_do_not_wait_for_each_other(spark):
+    """Each job meets the others while it runs, and results keep their order."""
+    from threading import Barrier
+
+    from claimcast.session import side_by_side
+
+    meeting = Barrier(3, timeout=60)
+
+    def job(rows):
+        meeting.wait()
+        return spark.range(rows).count()
+
+    assert side_by_side(spark, *[lambda n=n: job(n) for n in (3, 1, 2)]) == [3, 1, 2]
+    assert side_by_side(spark) == []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 // 0, lambda: 1)
