@@ -202,6 +202,27 @@ def test_large_fits_grow_the_same_trees(monkeypatch):
         assert score == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_rows_counted_in_parts_grow_the_same_trees(monkeypatch):
+    """However many rows are added up at once, the sums and so the trees are equal to the last digit."""
+    from claimcast.ml import boosting
+
+    rng = np.random.default_rng(11)
+    n = 9000
+    numeric = rng.normal(size=(n, 3))
+    active = np.stack([rng.integers(3, 8, n), np.where(rng.random(n) < 0.5, rng.integers(8, 12, n), -1)], axis=1)
+    label = (numeric[:, 0] + (active[:, 0] == 4) + rng.normal(size=n) > 1).astype(int)
+    rows, weight = boosting.Rows(numeric, active), np.where(label == 1, 2.5, 1.0)
+
+    def grown(at_once: int) -> boosting.Trees:
+        monkeypatch.setattr(boosting, "COUNTED_AT_ONCE", at_once)
+        return boosting.fit_trees(rows, 12, label, weight, 4, 0.1, 0.8, 1.0, 8, 42)
+
+    whole, parts = grown(n), grown(1000)
+    assert np.isfinite(whole.threshold).sum() > 8
+    for name in ("feature", "threshold", "leaf", "gain"):
+        np.testing.assert_array_equal(getattr(parts, name), getattr(whole, name))
+
+
 def test_columns_with_few_codes_are_counted_as_one():
     """Columns share one count as far as their codes allow, and their sums come apart again."""
     from claimcast.ml.boosting import Rows, column_codes, part_sums
